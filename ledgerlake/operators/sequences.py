@@ -60,7 +60,7 @@ def capacity_batches(df: DataFrame, key: str, order: Sequence[str], weight: str,
     The fill rule is a sequential fold, run per key with ``applyInPandas``
     over just the ordering, weight and item columns.
     """
-    cols = [key, *order, weight, item]
+    cols = list(dict.fromkeys([key, *order, weight, item]))
     key_type = df.schema[key].dataType
     item_type = df.schema[item].dataType
     schema = T.StructType([
