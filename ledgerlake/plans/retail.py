@@ -15,7 +15,8 @@ from ledgerlake.sources.tables import read_table
 def monthly_order_cohorts(spark: SparkSession, base: str, months: int = 6) -> DataFrame:
     """Customers by first order month, with how many ordered again in each
     of the next ``months`` months."""
-    o = read_table(spark, base, "orders").select("o_custkey", F.trunc(F.to_date("o_orderdate"), "month").alias("m"))
+    o = read_table(spark, base, "orders").where(F.col("o_custkey").isNotNull()).select(
+        "o_custkey", F.trunc(F.to_date("o_orderdate"), "month").alias("m")).where(F.col("m").isNotNull())
     first = o.groupBy("o_custkey").agg(F.min("m").alias("cohort_month"))
     offset = ((F.year("m") - F.year("cohort_month")) * 12 + F.month("m") - F.month("cohort_month")).alias("k")
     active = o.join(first, "o_custkey").select("o_custkey", "cohort_month", offset).where(
@@ -61,9 +62,10 @@ def order_extremes(spark: SparkSession, base: str) -> DataFrame:
     o = read_table(spark, base, "orders").select(
         "o_custkey", "o_totalprice", "o_orderdate", "o_orderkey", F.trunc(F.to_date("o_orderdate"), "month").alias("m"))
     neg_date = -F.unix_micros(F.to_timestamp("o_orderdate"))
-    hi = F.max(F.struct(F.col("o_totalprice"), neg_date.alias("d"), (-F.col("o_orderkey")).alias("k"), F.col("m")))
-    lo = F.min(F.struct(F.col("o_totalprice"), F.unix_micros(F.to_timestamp("o_orderdate")).alias("d"),
-                        F.col("o_orderkey").alias("k"), F.col("m")))
+    priced = F.col("o_totalprice").isNotNull()
+    hi = F.max(F.when(priced, F.struct(F.col("o_totalprice"), neg_date.alias("d"), (-F.col("o_orderkey")).alias("k"), F.col("m"))))
+    lo = F.min(F.when(priced, F.struct(F.col("o_totalprice"), F.unix_micros(F.to_timestamp("o_orderdate")).alias("d"),
+                                       F.col("o_orderkey").alias("k"), F.col("m"))))
     g = o.groupBy("o_custkey").agg(hi.alias("__hi"), lo.alias("__lo"))
     return g.select("o_custkey", F.col("__hi.o_totalprice").alias("max_price"), F.col("__hi.m").alias("max_month"),
                     F.col("__lo.o_totalprice").alias("min_price"), F.col("__lo.m").alias("min_month"))

@@ -1,4 +1,4 @@
-WITH o AS (SELECT o_custkey, date_trunc('month', o_orderdate)::DATE AS m FROM orders),
+WITH o AS (SELECT o_custkey, date_trunc('month', o_orderdate)::DATE AS m FROM orders WHERE o_custkey IS NOT NULL AND o_orderdate IS NOT NULL),
 f AS (SELECT o_custkey, min(m) AS cohort_month FROM o GROUP BY 1),
 a AS (SELECT DISTINCT o.o_custkey, f.cohort_month,
         (year(m) - year(cohort_month)) * 12 + month(m) - month(cohort_month) AS k FROM o JOIN f USING (o_custkey))

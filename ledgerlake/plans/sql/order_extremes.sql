@@ -1,6 +1,7 @@
-SELECT o_custkey,
-  arg_max(o_totalprice, (o_totalprice, -epoch_us(o_orderdate), -o_orderkey)) AS max_price,
-  date_trunc('month', arg_max(o_orderdate, (o_totalprice, -epoch_us(o_orderdate), -o_orderkey)))::DATE AS max_month,
-  arg_min(o_totalprice, (o_totalprice, epoch_us(o_orderdate), o_orderkey)) AS min_price,
-  date_trunc('month', arg_min(o_orderdate, (o_totalprice, epoch_us(o_orderdate), o_orderkey)))::DATE AS min_month
-FROM orders GROUP BY o_custkey
+WITH x AS (
+  SELECT o_custkey,
+    arg_max({'p': o_totalprice, 'd': o_orderdate}, (o_totalprice, -epoch_us(o_orderdate), -o_orderkey)) FILTER (WHERE o_totalprice IS NOT NULL) AS hi,
+    arg_min({'p': o_totalprice, 'd': o_orderdate}, (o_totalprice, epoch_us(o_orderdate), o_orderkey)) FILTER (WHERE o_totalprice IS NOT NULL) AS lo
+  FROM orders GROUP BY o_custkey)
+SELECT o_custkey, hi.p AS max_price, date_trunc('month', hi.d)::DATE AS max_month,
+  lo.p AS min_price, date_trunc('month', lo.d)::DATE AS min_month FROM x
