@@ -40,11 +40,11 @@ def read_json_quarantine(spark: SparkSession, path: str, schema: T.StructType,
     malformed line instead.
     """
     if strict:
-        df = spark.read.schema(schema).option("mode", "FAILFAST").json(path)
+        df = spark.read.schema(schema).option("mode", "FAILFAST").option("timestampFormat", ISO_MICROS).json(path)
         return df, spark.createDataFrame([], T.StructType([
             T.StructField("raw", T.StringType()), T.StructField("file_name", T.StringType())]))
     full = T.StructType(list(schema.fields) + [T.StructField(CORRUPT, T.StringType())])
-    df = (spark.read.schema(full).option("mode", "PERMISSIVE")
+    df = (spark.read.schema(full).option("mode", "PERMISSIVE").option("timestampFormat", ISO_MICROS)
           .option("columnNameOfCorruptRecord", CORRUPT).json(path)
           .withColumn("__file", F.col("_metadata.file_name"))).cache()
     good = df.where(F.col(CORRUPT).isNull()).drop(CORRUPT, "__file")

@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 from ledgerlake.functions.columns import TIB
 from ledgerlake.operators.dedupe import pick_per_key
 from ledgerlake.session import work_dir
+from ledgerlake.sinks.files import ISO_MICROS
 from ledgerlake.sinks.versioned import VersionedTable, exists
 from ledgerlake.sources.files import CORRUPT
 from ledgerlake.sources.tables import table_path
@@ -160,7 +161,8 @@ def stream_ingest_json(spark: SparkSession, source_dir: str, schema: T.StructTyp
     sink.  Returns the (sink, rejects) paths.  Restarts resume from the
     checkpoint; replayed batches overwrite their own ``batch_id`` folder."""
     full = T.StructType(list(schema.fields) + [T.StructField(CORRUPT, T.StringType())])
-    r = spark.readStream.schema(full).option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", CORRUPT)
+    r = (spark.readStream.schema(full).option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", CORRUPT)
+         .option("timestampFormat", ISO_MICROS))
     if max_files:
         r = r.option("maxFilesPerTrigger", max_files)
     stream = r.json(source_dir).withColumn("__file", F.col("_metadata.file_name"))
