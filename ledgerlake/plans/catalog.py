@@ -214,3 +214,91 @@ def query_mentions(spark: SparkSession, base: str) -> DataFrame:
     return hits.groupBy("dataset_id", "table_name").agg(
         F.count(F.lit(1)).alias("jobs"), F.count_distinct("user_email").alias("users"),
         F.sum(F.coalesce("total_bytes_billed", F.lit(0))).cast("bigint").alias("bytes_billed"))
+
+
+PARTITION_GRAINS = [(4, "year"), (6, "month"), (8, "day"), (10, "hour")]
+
+
+def partition_grain(pid: Column) -> Column:
+    """Grain of a partition id from its digit count: 4 year, 6 month,
+    8 day, 10 hour; NULL otherwise."""
+    out = None
+    for n, name in PARTITION_GRAINS:
+        cond = pid.rlike(rf"^[0-9]{{{n}}}$")
+        out = F.when(cond, F.lit(name)) if out is None else out.when(cond, F.lit(name))
+    return out
+
+
+def summarize_partitions(parts: DataFrame, keys: list[str], pid: str) -> DataFrame:
+    """Per table: grain, id range, partition count and bytes per storage tier
+    (active and long-term), from one row per partition."""
+    return parts.groupBy(*keys).agg(
+        F.first(partition_grain(F.col(pid)), ignorenulls=True).alias("grain"),
+        F.min(pid).alias("first_partition"), F.max(pid).alias("last_partition"),
+        F.count(F.lit(1)).alias("partitions"),
+        F.sum(F.coalesce("active_logical_bytes", F.lit(0))).cast("bigint").alias("active_bytes"),
+        F.sum(F.coalesce("long_term_logical_bytes", F.lit(0))).cast("bigint").alias("long_term_bytes"))
+
+
+def partition_summary(spark: SparkSession, base: str) -> DataFrame:
+    """Partitions per table from the latest inventory, where the date shards
+    of a family are its partitions (the suffix is the partition id)."""
+    t = latest_inventory(spark, base).withColumn("partition_id", shard_suffix(F.col("table_name"))) \
+        .where(F.col("partition_id").isNotNull()).withColumn("table", shard_family(F.col("table_name")))
+    return summarize_partitions(t, ["project_id", "dataset_id", "table"], "partition_id") \
+        .withColumn("total_bytes", F.col("active_bytes") + F.col("long_term_bytes"))
+
+
+LAYERS = [("raw", "raw"), ("stg", "staging"), ("ext", "external"), ("mart", "mart"), ("gold", "gold"),
+          ("ops", "operations"), ("sandbox", "sandbox")]
+
+
+def metastore_report(spark: SparkSession, base: str, as_of: str = "2026-10-01T00:00:00Z",
+                     column_pattern: str = "(?i)email|ip_address|birth") -> DataFrame:
+    """One row per table of the latest inventory: layer from the dataset
+    name, type, age, statistics, column counts, partition and clustering,
+    columns matching ``column_pattern`` and the dataset's table count."""
+    t = latest_inventory(spark, base)
+    c = read_table(spark, base, "column_catalog").dropDuplicates(
+        ["project_id", "dataset_id", "table_name", "field_path"])
+    key = ["project_id", "dataset_id", "table_name"]
+    cols = c.groupBy(*key).agg(
+        F.count_distinct("column_name").alias("columns"),
+        F.min(F.when(F.col("is_partitioning_column") == "YES", F.col("field_path"))).alias("partition_column"),
+        F.count_if(F.col("clustering_ordinal_position").isNotNull()).alias("cluster_columns"),
+        F.array_join(F.array_sort(F.collect_set(F.when(F.col("column_name").rlike(column_pattern),
+                                                       F.col("column_name")))), ",").alias("matching_columns"))
+    layer = None
+    for prefix, name in LAYERS:
+        cond = F.col("dataset_id").startswith(prefix)
+        layer = F.when(cond, F.lit(name)) if layer is None else layer.when(cond, F.lit(name))
+    age = F.floor((F.unix_micros(ts_lit(as_of)) - F.unix_micros("creation_time")) / F.lit(86_400_000_000)).cast("int")
+    out = t.join(cols, key, "left").select(
+        *key, layer.otherwise(F.lit("other")).alias("layer"), "table_type", age.alias("age_days"),
+        "row_count", "size_bytes", F.coalesce("columns", F.lit(0)).alias("columns"), "partition_column",
+        F.coalesce("cluster_columns", F.lit(0)).alias("cluster_columns"), "matching_columns")
+    per_ds = out.groupBy("project_id", "dataset_id").agg(F.count(F.lit(1)).alias("dataset_tables"))
+    return out.join(per_ds, ["project_id", "dataset_id"])
+
+
+TEMP_PATH = r"(?i)(/tmp/|/_temporary/|/staging_tmp/|/tmp_)"
+
+
+def normalize_location(loc: Column) -> Column:
+    """Storage path without the cluster address and without date, version
+    and partition parts, so equal datasets in different layouts compare
+    equal."""
+    path = F.regexp_replace(loc, r"^[a-zA-Z][a-zA-Z0-9+.-]*://[^/]*", "")
+    path = F.regexp_replace(path, r"/[A-Za-z_][A-Za-z0-9_]*=[^/]*", "")          # key=value partitions
+    path = F.regexp_replace(path, r"/[0-9]{4}(/[0-9]{2}){1,3}(?=/|$)", "")        # /YYYY/MM/DD[/HH]
+    path = F.regexp_replace(path, r"_[0-9]{8}(?=/|$)", "")                        # _YYYYMMDD shards
+    path = F.regexp_replace(path, r"(/v[0-9]+|_v[0-9]+)(?=/|$)", "")              # versions
+    return F.regexp_replace(F.regexp_replace(path, r"/+", "/"), r"/$", "")
+
+
+def normalize_locations(df: DataFrame, col: str = "location") -> DataFrame:
+    """Split each location into its cluster address and a normalised path;
+    temporary paths are skipped."""
+    cluster = F.regexp_extract(F.col(col), r"^([a-zA-Z][a-zA-Z0-9+.-]*://[^/]*)", 1)
+    return df.where(~F.col(col).rlike(TEMP_PATH)).select(
+        "*", F.when(cluster != "", cluster).alias("cluster"), normalize_location(F.col(col)).alias("normalized_path"))

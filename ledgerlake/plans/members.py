@@ -640,3 +640,46 @@ def public_id_codes(spark: SparkSession, base: str) -> DataFrame:
     return coded.join(counts, "public_code", "left").select(
         "customer_id", "public_code", "status", "round_trip",
         F.coalesce("collisions", F.lit(1)).cast("bigint").alias("collisions"))
+
+
+OPT_IN_EVENT_KINDS = OPT_IN_KINDS
+
+
+def interest_fact(spark: SparkSession, base: str, day: str = "2026-10-01") -> DataFrame:
+    """One row per customer (else per member) of the day's snapshot:
+    demographics, access dates, and distinct sorted arrays of member ids,
+    unpurged alias ids, interests (opted-in subscriptions), interests rolled
+    up one level to their parent code (the part before '_'), segments, plus
+    days since the latest click.  Customer -1 counts as unknown."""
+    as_of = date_lit(day)
+    p = snapshot(spark, base, day)
+    unit = F.when(F.col("customer_id").isNotNull() & (F.col("customer_id") != -1),
+                  F.concat(F.lit("C"), F.col("customer_id").cast("string"))).otherwise(
+        F.concat(F.lit("M"), F.col("member_token")))
+    p = p.withColumn("unit_id", unit)
+    a = activity(spark, base).where(F.col("tok").isNotNull() & (F.col("event_date") <= as_of))
+    subs = a.where((F.col("etype") == "sub") & F.col("event_status").isin(OPT_IN_EVENT_KINDS)) \
+        .select(F.col("tok").alias("member_token"), F.lower("sub_code").alias("interest")).distinct()
+    clicks = a.where(F.col("etype") == "click").groupBy(F.col("tok").alias("member_token")).agg(
+        F.max("event_date").alias("last_click"))
+    segs = p.select("member_token", F.explode(F.split(F.lower(F.trim("segment_codes")), r"\s+")).alias("segment")) \
+        .where(F.col("segment") != "")
+    j = p.join(subs, "member_token", "left").join(clicks, "member_token", "left").join(
+        segs.groupBy("member_token").agg(F.collect_set("segment").alias("__segs")), "member_token", "left")
+    unpurged_alias = F.when(F.col("is_email_purged") == 0, F.col("alias_ids"))
+    g = j.groupBy("unit_id").agg(
+        F.max(F.when(F.col("customer_id") != -1, F.col("customer_id"))).alias("customer_id"),
+        F.array_sort(F.collect_set("member_token")).alias("member_ids"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_list(F.coalesce(unpurged_alias, F.array().cast("array<string>"))))))
+         .alias("alias_ids"),
+        F.max("state_code").alias("state_code"), F.min("created_ts").alias("first_created"),
+        F.max("last_access_ts").alias("last_access"),
+        F.array_sort(F.collect_set("interest")).alias("interests"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_list(F.coalesce("__segs", F.array().cast("array<string>"))))))
+         .alias("segments"),
+        F.max("last_click").alias("last_click"))
+    parents = F.transform("interests", lambda x: F.split(x, "_")[0])
+    return g.select(
+        "unit_id", "customer_id", "member_ids", "alias_ids", "state_code", "first_created", "last_access",
+        "interests", F.array_sort(F.array_distinct(F.concat("interests", parents))).alias("unified_interests"),
+        "segments", F.datediff(as_of, "last_click").alias("days_since_click"))
