@@ -13,7 +13,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 __all__ = [
-    "ts_lit", "date_lit", "utc_date", "utc_hour", "utc_hour_start",
+    "ts_lit", "date_lit", "utc_date", "utc_day_range", "utc_hour", "utc_hour_start",
     "week_start_monday", "epoch_ms", "ms_between", "norm_token", "lower_trim",
     "blank_to_null", "cost_from_bytes", "strip_decorator", "portable_hash",
     "whole_token", "TIB", "GIB",
@@ -52,6 +52,15 @@ def utc_date(ts: Column | str) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int"))
 
 
+def utc_day_range(ts: Column | str, first: Column, end: Column) -> Column:
+    """``first <= utc_date(ts) < end`` written on the raw timestamp, so the
+    predicate reaches the Parquet scan (dates are UTC midnights)."""
+    ts = F.col(ts) if isinstance(ts, str) else ts
+    lo = F.timestamp_seconds(F.unix_date(first).cast("bigint") * F.lit(86400))
+    hi = F.timestamp_seconds(F.unix_date(end).cast("bigint") * F.lit(86400))
+    return (ts >= lo) & (ts < hi)
+
+
 def utc_hour(ts: Column | str) -> Column:
     """Hour of day (0-23) of an instant in UTC."""
     ts = F.col(ts) if isinstance(ts, str) else ts

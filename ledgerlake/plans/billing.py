@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerlake.functions.columns import date_lit, ts_lit, utc_date
+from ledgerlake.functions.columns import date_lit, ts_lit, utc_date, utc_day_range
 from ledgerlake.session import work_dir
 from ledgerlake.sinks.files import export_delimited, overwrite_partitions
 from ledgerlake.sources.files import read_delimited
@@ -24,9 +24,8 @@ def spend_calendar(spark: SparkSession, base: str, month_start: str = "2026-09-0
     b = billing(spark, base)
     services = b.select("service").distinct()
     calendar = services.select("service", F.explode(days).alias("day"))
-    spend = b.withColumn("day", utc_date("usage_start_time")).where(
-        (F.col("day") >= start) & (F.col("day") < F.add_months(start, 1))
-    ).groupBy("day", "service").agg(F.sum("cost").alias("cost"))
+    spend = b.where(utc_day_range("usage_start_time", start, F.add_months(start, 1))) \
+        .withColumn("day", utc_date("usage_start_time")).groupBy("day", "service").agg(F.sum("cost").alias("cost"))
     return calendar.join(spend, ["day", "service"], "left").select(
         "day", "service", F.coalesce("cost", F.lit(0.0)).alias("cost"))
 
@@ -38,8 +37,8 @@ def spend_to_date(spark: SparkSession, base: str, as_of: str = "2026-10-01") ->
     yesterday = F.date_sub(end, 1)
     q_start = F.trunc(yesterday, "quarter")
     m_start = F.trunc(yesterday, "month")
-    b = billing(spark, base).withColumn("d", utc_date("usage_start_time")).where(
-        (F.col("d") >= q_start) & (F.col("d") < end))
+    b = billing(spark, base).where(utc_day_range("usage_start_time", q_start, end)) \
+        .withColumn("d", utc_date("usage_start_time"))
     g = b.groupBy("project_id").agg(
         F.sum("cost").alias("qtd_cost"),
         F.coalesce(F.sum(F.when(F.col("d") >= m_start, F.col("cost"))), F.lit(0.0)).alias("mtd_cost"),
@@ -124,8 +123,7 @@ def spend_by_service_pivot(spark: SparkSession, base: str, month_start: str = "2
     """One row per project, one column of monthly spend per service.  The
     pivot values are given, so no extra job discovers them."""
     start = date_lit(month_start)
-    b = billing(spark, base).withColumn("d", utc_date("usage_start_time")).where(
-        (F.col("d") >= start) & (F.col("d") < F.add_months(start, 1)))
+    b = billing(spark, base).where(utc_day_range("usage_start_time", start, F.add_months(start, 1)))
     p = b.groupBy("project_id").pivot("service", [s for s, _ in services]).agg(F.sum("cost"))
     cols = [F.coalesce(F.col(f"`{s}`"), F.lit(0.0)).alias(c) for s, c in services]
     out = p.select("project_id", *cols)

@@ -116,7 +116,7 @@ def stale_tables(spark: SparkSession, base: str, as_of: str = "2026-10-01T00:00:
     t = latest_inventory(spark, base).where(F.col("table_type") == "BASE TABLE")
     hi = ts_lit(as_of)
     lo = F.timestamp_micros(F.unix_micros(hi) - F.lit(window_days * 86_400_000_000))
-    reads = jobs(spark, base).where((F.col("creation_time") >= lo) & (F.col("creation_time") < hi)) \
+    reads = jobs(spark, base, (F.col("creation_time") >= lo) & (F.col("creation_time") < hi)) \
         .select("job_id", F.inline("referenced_tables")) \
         .groupBy("project_id", "dataset_id", F.col("table_id").alias("table_name")) \
         .agg(F.count_distinct("job_id").alias("reads_30d"))
@@ -196,7 +196,7 @@ def query_mentions(spark: SparkSession, base: str) -> DataFrame:
         .withColumn("__ds", F.lower("dataset_id")).withColumn("__tb", F.lower("table_name")) \
         .withColumn("__c", F.substring("__tb", 1, 1))
     longest = names.agg(F.max(F.length("__ds")).alias("__maxlen"))
-    q = jobs(spark, base).where((F.col("job_type") == "QUERY") & F.col("query").isNotNull()) \
+    q = jobs(spark, base, (F.col("job_type") == "QUERY") & F.col("query").isNotNull()) \
         .select("job_id", "user_email", "total_bytes_billed", F.lower("query").alias("__q"))
     left = F.regexp_extract_all("__q", F.lit(f"([{NAME_CHARS}]*)\\.(?=[{NAME_CHARS}]*)"), 1)
     right = F.regexp_extract_all("__q", F.lit(f"[{NAME_CHARS}]*\\.(?=([{NAME_CHARS}]*))"), 1)

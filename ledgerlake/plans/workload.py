@@ -23,13 +23,26 @@ PRICE_PER_TIB = 6.25
 JOB_KINDS = ["QUERY", "LOAD", "EXTRACT", "COPY"]
 
 
-def jobs(spark: SparkSession, base: str) -> DataFrame:
-    """``job_runs`` with one row per job (redeliveries are identical)."""
-    return read_table(spark, base, "job_runs").dropDuplicates(["job_id"])
+def jobs(spark: SparkSession, base: str, where: Column | None = None) -> DataFrame:
+    """``job_runs`` with one row per job (redeliveries are identical).
 
+    ``where`` is applied before the de-duplication: copies of a job are
+    identical, so the result is the same, and the filter reaches the
+    Parquet scan and shrinks the shuffle."""
+    df = read_table(spark, base, "job_runs")
+    if where is not None:
+        df = df.where(where)
+    return df.dropDuplicates(["job_id"])
 
-def completed(df: DataFrame) -> DataFrame:
-    return df.where((F.col("state") == "DONE") & F.col("start_time").isNotNull() & F.col("end_time").isNotNull())
+
+def done_with_times() -> Column:
+    return (F.col("state") == "DONE") & F.col("start_time").isNotNull() & F.col("end_time").isNotNull()
+
+
+def completed(spark: SparkSession, base: str, where: Column | None = None) -> DataFrame:
+    """Finished jobs with known start and end, one row per job."""
+    cond = done_with_times() if where is None else done_with_times() & where
+    return jobs(spark, base, cond)
 
 
 def _table_path(t: Column) -> Column:
@@ -38,7 +51,7 @@ def _table_path(t: Column) -> Column:
 
 def flatten_job_log(spark: SparkSession, base: str, price: float = PRICE_PER_TIB) -> DataFrame:
     """One analysis row per completed copy, query, extract or load job."""
-    j = completed(jobs(spark, base)).where(F.col("job_type").isin(JOB_KINDS))
+    j = completed(spark, base, F.col("job_type").isin(JOB_KINDS))
     runtime = ms_between("start_time", "end_time")
     run_date = utc_date("creation_time")
     paths = F.filter(F.transform("referenced_tables", _table_path), lambda x: x.isNotNull())
@@ -58,7 +71,7 @@ def flatten_job_log(spark: SparkSession, base: str, price: float = PRICE_PER_TIB
 
 def job_minute_timeline(spark: SparkSession, base: str) -> DataFrame:
     """Each completed job's average slots spread over the minutes it ran."""
-    j = completed(jobs(spark, base))
+    j = completed(spark, base)
     secs = F.floor((F.unix_micros("end_time") - F.unix_micros("start_time")) / F.lit(1_000_000))
     j = j.select("job_id", "start_time", "total_slot_ms", secs.alias("__s")).where(F.col("__s") > 0)
     minutes = F.sequence(F.lit(1), F.ceil(F.col("__s") / 60).cast("int"))
@@ -77,7 +90,7 @@ def one_line(c: Column) -> Column:
 
 def job_profile(spark: SparkSession, base: str, price: float = PRICE_PER_TIB) -> DataFrame:
     """Alert profile per completed job: cost, minutes, slots, one-line query."""
-    j = completed(jobs(spark, base))
+    j = completed(spark, base)
     minutes = F.round(ms_between("start_time", "end_time") / 60000.0, 2)
     return j.select(
         "job_id", "user_email",
@@ -90,8 +103,8 @@ def job_profile(spark: SparkSession, base: str, price: float = PRICE_PER_TIB) ->
 
 def cost_by_user_daily(spark: SparkSession, base: str, price: float = PRICE_PER_TIB) -> DataFrame:
     """Daily query spend per user, skipping script parents and zero-cost days."""
-    j = jobs(spark, base).where((F.col("job_type") == "QUERY") &
-                                (F.col("statement_type").isNull() | (F.col("statement_type") != "SCRIPT")))
+    j = jobs(spark, base, (F.col("job_type") == "QUERY") &
+             (F.col("statement_type").isNull() | (F.col("statement_type") != "SCRIPT")))
     g = j.groupBy("user_email", utc_date("creation_time").alias("run_date")).agg(
         F.count(F.lit(1)).alias("jobs"),
         F.sum(F.coalesce("total_bytes_billed", F.lit(0))).cast("bigint").alias("bytes_billed"),
@@ -102,7 +115,7 @@ def cost_by_user_daily(spark: SparkSession, base: str, price: float = PRICE_PER_
 
 def reconcile_query_cost(spark: SparkSession, base: str, price: float = PRICE_PER_TIB) -> DataFrame:
     """Log-estimated query cost against billed analysis cost per project and day."""
-    log = jobs(spark, base).where(F.col("job_type") == "QUERY").groupBy(
+    log = jobs(spark, base, F.col("job_type") == "QUERY").groupBy(
         "project_id", utc_date("creation_time").alias("day")).agg(
         F.sum(cost_from_bytes("total_bytes_billed", price)).alias("log_cost"))
     bill = read_table(spark, base, "billing_lines").where(
@@ -147,7 +160,7 @@ def reservation_utilization(spark: SparkSession, base: str, start: str = "2026-0
     force at job creation, plus the latest capacity."""
     lo, hi = ts_lit(start), ts_lit(end)
     span_ms = F.unix_millis(hi) - F.unix_millis(lo)
-    j = jobs(spark, base).where(F.col("reservation_id").isNotNull() & (F.col("reservation_id") != ""))
+    j = jobs(spark, base, F.col("reservation_id").isNotNull() & (F.col("reservation_id") != ""))
     names = j.select("reservation_id").distinct()
     changes = _capacity_changes(spark, base)
     in_span = j.where((F.col("creation_time") >= lo) & (F.col("creation_time") < hi)) \
@@ -182,7 +195,7 @@ def concurrency_with_pending(spark: SparkSession, base: str) -> DataFrame:
 def stage_waits_by_hour(spark: SparkSession, base: str, min_job_slot_ms: int = 1_000_000,
                         min_stage_slot_ms: int = 10_000, tz: str = "America/New_York") -> DataFrame:
     """Mean wait of large stages of large jobs per local hour of creation."""
-    j = jobs(spark, base).where(F.col("total_slot_ms") >= min_job_slot_ms)
+    j = jobs(spark, base, F.col("total_slot_ms") >= min_job_slot_ms)
     s = j.select(F.hour(F.from_utc_timestamp("creation_time", tz)).alias("hour_local"),
                  F.inline("stages")).where(F.col("slot_ms") >= min_stage_slot_ms)
     return s.groupBy("hour_local").agg(F.count(F.lit(1)).alias("stages"),
@@ -192,8 +205,8 @@ def stage_waits_by_hour(spark: SparkSession, base: str, min_job_slot_ms: int = 1
 
 def job_peak_slots(spark: SparkSession, base: str) -> DataFrame:
     """Mean slots, peak stage slots and peak parallel inputs per job."""
-    j = jobs(spark, base).where(F.col("stages").isNotNull() & (F.size("stages") > 0)
-                                & F.col("start_time").isNotNull() & F.col("end_time").isNotNull())
+    j = jobs(spark, base, F.col("stages").isNotNull() & (F.size("stages") > 0)
+             & F.col("start_time").isNotNull() & F.col("end_time").isNotNull())
     runtime = ms_between("start_time", "end_time")
     timed = F.filter("stages", lambda s: s["end_ms"] > s["start_ms"])
     return j.select(
@@ -228,7 +241,7 @@ def classify_jobs(spark: SparkSession, base: str, price: float = PRICE_PER_TIB,
 
 def job_warnings(spark: SparkSession, base: str) -> DataFrame:
     """Jobs with performance insights and warning counts per day."""
-    j = jobs(spark, base).where(F.size("insights") > 0)
+    j = jobs(spark, base, F.size("insights") > 0)
     return j.groupBy(utc_date("creation_time").alias("run_date")).agg(
         F.count(F.lit(1)).alias("jobs_with_insights"),
         F.count_if(F.array_contains("insights", "SLOT_CONTENTION")).alias("contention_jobs"),
@@ -239,7 +252,7 @@ def job_warnings(spark: SparkSession, base: str) -> DataFrame:
 def slowest_runs(spark: SparkSession, base: str, k: int = 20) -> DataFrame:
     """The ``k`` slowest completed jobs, then the slowest runs of the
     slowest job's query text (a top-k report: the limit is the feature)."""
-    c = completed(jobs(spark, base)).select("job_id", "user_email", "query",
+    c = completed(spark, base).select("job_id", "user_email", "query",
                                             ms_between("start_time", "end_time").alias("elapsed_ms"))
     order = [F.col("elapsed_ms").desc(), F.col("job_id").asc()]
     top = c.orderBy(*order).limit(k)
@@ -297,7 +310,7 @@ def runtime_median(spark: SparkSession, base: str) -> DataFrame:
     The median comes from global positions (``stable_row_ids`` over
     (job_type, runtime, job_id)) rather than collecting each type's values
     into one task."""
-    c = completed(jobs(spark, base)).select("job_type", "job_id", ms_between("start_time", "end_time").alias("rt"))
+    c = completed(spark, base).select("job_type", "job_id", ms_between("start_time", "end_time").alias("rt"))
     pos = stable_row_ids(c, ["job_type", "rt", "job_id"], "__p")
     per = pos.groupBy("job_type").agg(F.count(F.lit(1)).alias("jobs"), F.min("__p").alias("__first"),
                                       F.avg("rt").alias("mean_ms"))
@@ -312,7 +325,7 @@ def runtime_median(spark: SparkSession, base: str) -> DataFrame:
 
 def healthy_project_share(spark: SparkSession, base: str, threshold: float = 0.75) -> DataFrame:
     """Per day, the share of projects whose done jobs mostly succeeded."""
-    j = jobs(spark, base).where(F.col("state") == "DONE")
+    j = jobs(spark, base, F.col("state") == "DONE")
     per = j.groupBy(utc_date("creation_time").alias("day"), "project_id").agg(
         (F.count_if(F.col("error_result").isNull()) / F.count(F.lit(1))).alias("ratio"))
     return per.groupBy("day").agg(F.count(F.lit(1)).alias("projects"),
@@ -346,7 +359,7 @@ def capacity_batches(spark: SparkSession, base: str, cap: int = 1000) -> DataFra
 
 def job_sla_buckets(spark: SparkSession, base: str, on_time_min: float = 15, late_min: float = 20) -> DataFrame:
     """Jobs per project finishing on time, late or very late (creation to end)."""
-    j = jobs(spark, base).where(F.col("creation_time").isNotNull() & F.col("end_time").isNotNull())
+    j = jobs(spark, base, F.col("creation_time").isNotNull() & F.col("end_time").isNotNull())
     minutes = (F.unix_micros("end_time") - F.unix_micros("creation_time")) / F.lit(60_000_000.0)
     return j.groupBy("project_id").agg(
         F.count_if(minutes <= on_time_min).alias("on_time"),
