@@ -40,20 +40,28 @@ def scd2(log: DataFrame, keys: Sequence[str], ts: str, seq: str, tracked: Sequen
     none is open or when a tracked value differs (NULL-safe) from the open
     version.  Comparing with the immediately preceding row is enough: that
     row either is a delete (nothing open) or carries the open version's
-    values.  Window partitions are per key, and a key's change history is
-    small compared with the table.
+    values.  Predecessors and successors come from ``adjacent_pairs``, which
+    splits each key's history by UTC day, so one key with a large share of
+    the changes is not sorted in a single task.  ``seq`` must be unique.
     """
-    w = Window.partitionBy(*keys).orderBy(ts, seq)
-    is_d = F.coalesce(F.col(flag) == "D", F.lit(False))
-    prev_d = F.lag(is_d.cast("int")).over(w)
+    from ledgerlake.functions.columns import utc_date
+    from ledgerlake.operators.sequences import adjacent_pairs
+    keys = list(keys)
+    key = keys[0] if len(keys) == 1 else "__key"
+    rows = log if len(keys) == 1 else log.withColumn("__key", F.struct(*keys))
+    rows = rows.withColumn("__d", F.coalesce(F.col(flag) == "D", F.lit(False))).withColumn("__day", utc_date(ts))
+    pairs = adjacent_pairs(rows, key, "__day", [ts, seq], [seq, "__d", *tracked])
+    prev = pairs.select(key, F.col(f"next_{seq}").alias(seq), F.col("__d").alias("__prev_d"),
+                        *[F.col(c).alias(f"__prev_{c}") for c in tracked]).withColumn("__has_prev", F.lit(True))
+    j = rows.join(prev, [key, seq], "left")
     differs = F.lit(False)
     for c in tracked:
-        differs = differs | ~F.col(c).eqNullSafe(F.lag(c).over(w))
-    opens = (~is_d) & (prev_d.isNull() | (prev_d == 1) | differs)
-    marked = log.withColumn("__opens", opens).withColumn("__d", is_d)
-    events = marked.where(F.col("__opens") | F.col("__d"))
-    w2 = Window.partitionBy(*keys).orderBy(ts, seq)
-    versions = events.withColumn("valid_to", F.lead(ts).over(w2)).where("__opens")
+        differs = differs | ~F.col(c).eqNullSafe(F.col(f"__prev_{c}"))
+    opens = (~F.col("__d")) & (F.col("__has_prev").isNull() | F.col("__prev_d") | differs)
+    events = j.withColumn("__opens", opens).where(F.col("__opens") | F.col("__d"))
+    nxt = adjacent_pairs(events, key, "__day", [ts, seq], [seq, ts]).select(
+        key, F.col(seq), F.col(f"next_{ts}").alias("valid_to"))
+    versions = events.where("__opens").join(nxt, [key, seq], "left")
     return versions.select(
         *keys, F.col(ts).alias("valid_from"), F.col(seq).alias("from_seq"), "valid_to",
         F.col("valid_to").isNull().alias("is_current"), *tracked)

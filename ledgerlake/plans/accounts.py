@@ -10,10 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.functions.columns import ts_lit
+from ledgerlake.functions.columns import ts_lit, utc_date
 from ledgerlake.operators import history, merge
 from ledgerlake.operators.dedupe import deduplicate, pick_per_key
 from ledgerlake.operators.ranking import distribution_ranks, stable_row_ids
+from ledgerlake.operators.sequences import adjacent_pairs
 from ledgerlake.sinks.versioned import VersionedTable
 from ledgerlake.session import work_dir
 from ledgerlake.sources.tables import read_table
@@ -129,14 +130,14 @@ def reconcile_live_accounts(spark: SparkSession, base: str, applied: DataFrame |
                     F.col("n").cast("bigint").alias("expected"), (F.col("o") != F.col("n")).alias("failed"))
 
 
-def check_seq_follows_time(spark: SparkSession, base: str) -> DataFrame:
+def check_seq_follows_time(spark: SparkSession, base: str, bucket: int = 100_000) -> DataFrame:
     """Count rows whose stamp is earlier than the previous row's when each
-    account's rows are ordered by sequence."""
-    from pyspark.sql import Window
-    feed = change_feed(spark, base)
-    w = Window.partitionBy("account_id").orderBy("change_seq")
-    v = feed.withColumn("__prev", F.lag(TS).over(w)).agg(
-        F.count_if(F.col(TS) < F.col("__prev")).alias("v"))
+    account's rows are ordered by sequence.  Pairs of consecutive rows come
+    from ``adjacent_pairs`` over sequence buckets, so a busy account is split
+    across tasks."""
+    feed = change_feed(spark, base).withColumn("__b", F.floor(F.col(SEQ) / bucket))
+    pairs = adjacent_pairs(feed, "account_id", "__b", [SEQ], [TS])
+    v = pairs.agg(F.count_if(F.col(f"next_{TS}") < F.col(TS)).alias("v"))
     return v.select(F.lit("seq_follows_time").alias("check"), F.col("v").cast("bigint").alias("observed"),
                     F.lit(0).cast("bigint").alias("expected"), (F.col("v") > 0).alias("failed"))
 
@@ -155,12 +156,11 @@ def latest_two_balances(spark: SparkSession, base: str) -> DataFrame:
 
 
 def repeated_balance_increases(spark: SparkSession, base: str, min_rises: int = 3) -> DataFrame:
-    """Accounts whose balance rose at least ``min_rises`` times."""
-    from pyspark.sql import Window
-    rows = change_feed(spark, base).where(F.col("balance").isNotNull())
-    w = Window.partitionBy("account_id").orderBy(TS, SEQ)
-    rises = rows.withColumn("__prev", F.lag("balance").over(w)).groupBy("account_id").agg(
-        F.count_if(F.col("balance") > F.col("__prev")).alias("rises"))
+    """Accounts whose balance rose at least ``min_rises`` times (not
+    necessarily in a row), comparing each kept row with the previous one."""
+    rows = change_feed(spark, base).where(F.col("balance").isNotNull()).withColumn("__day", utc_date(TS))
+    pairs = adjacent_pairs(rows, "account_id", "__day", [TS, SEQ], ["balance"])
+    rises = pairs.groupBy("account_id").agg(F.count_if(F.col("next_balance") > F.col("balance")).alias("rises"))
     return rises.where(F.col("rises") >= min_rises)
 
 
