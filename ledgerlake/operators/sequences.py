@@ -52,39 +52,106 @@ def adjacent_pairs(df: DataFrame, key: str, day: str, order: Sequence[str],
 
 
 def capacity_batches(df: DataFrame, key: str, order: Sequence[str], weight: str,
-                     item: str, cap: int) -> DataFrame:
+                     item: str, cap: int, chunk_rows: int = 200_000) -> DataFrame:
     """Pack items per key, in ``order``, into batches whose weight stays
-    within ``cap``; an item that would push the total above the cap starts
-    the next batch.  Returns (key, batch_no, items, weight, last_item).
+    within ``cap``; an item that would push a non-empty batch above the cap
+    starts the next batch (so an item heavier than the cap sits alone).
+    Returns (key, batch_no, jobs, weight, last_item).
 
-    The fill rule is a sequential fold, run per key with ``applyInPandas``
-    over just the ordering, weight and item columns.
+    The fill rule is a sequential fold, computed exactly without sending a
+    key's items to one task.  Items are numbered globally and cut into chunks
+    of ``chunk_rows``.  The fold state is the open batch's weight, clamped
+    at cap + 1, or "empty": ``cap + 3`` states.  (1) Each chunk computes, for
+    every possible incoming state, its outgoing state and how many batches it
+    starts.  (2) Per key, these small transfer tables are chained in chunk
+    order to find each chunk's true incoming state and batch offset.  (3)
+    Each chunk replays its items from that state and emits partial batch
+    totals, which a final aggregate merges across chunk borders.
     """
-    cols = list(dict.fromkeys([key, *order, weight, item]))
+    import numpy as np
+
+    from ledgerlake.operators.ranking import stable_row_ids
+
+    n_states = cap + 3  # 0 = empty, 1 + s for s in 0..cap+1
     key_type = df.schema[key].dataType
     item_type = df.schema[item].dataType
-    schema = T.StructType([
-        T.StructField(key, key_type), T.StructField("batch_no", T.IntegerType()),
-        T.StructField("jobs", T.LongType()), T.StructField("weight", T.LongType()),
+    cols = list(dict.fromkeys([key, *order, item]))
+    base = df.select(*cols, F.col(weight).cast("bigint").alias("__w"))
+    pos = stable_row_ids(base, [key, *order], "__gpos").withColumn(
+        "__chunk", F.floor(F.col("__gpos") / chunk_rows).cast("bigint"))
+
+    def step(state, w):
+        """Vectorised transition of many states by one item of weight w."""
+        w = min(int(w), cap + 1)
+        s = state - 1
+        boundary = (state > 0) & (s + w > cap)
+        nxt = np.where(boundary | (state == 0), w + 1, s + w + 1)
+        return nxt, boundary
+
+    transfer_schema = T.StructType([
+        T.StructField(key, key_type), T.StructField("__chunk", T.LongType()),
+        T.StructField("__out", T.ArrayType(T.IntegerType())), T.StructField("__starts", T.ArrayType(T.IntegerType()))])
+
+    def transfer(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("__gpos")
+        state = np.arange(n_states, dtype=np.int64)
+        starts = np.zeros(n_states, dtype=np.int64)
+        for w in pdf["__w"].fillna(0).tolist():
+            state, b = step(state, w)
+            starts += b
+        return pd.DataFrame({key: [pdf[key].iloc[0]], "__chunk": [int(pdf["__chunk"].iloc[0])],
+                             "__out": [state.astype(int).tolist()], "__starts": [starts.astype(int).tolist()]})
+
+    tables = pos.select(key, "__chunk", "__gpos", "__w").groupBy(key, "__chunk").applyInPandas(transfer, transfer_schema)
+
+    entry_schema = T.StructType([
+        T.StructField(key, key_type), T.StructField("__chunk", T.LongType()),
+        T.StructField("__in", T.IntegerType()), T.StructField("__offset", T.LongType())])
+
+    def chain(pdf: pd.DataFrame) -> pd.DataFrame:
+        # one row per chunk of this key: bounded by items / chunk_rows
+        pdf = pdf.sort_values("__chunk")
+        state, offset, rows = 0, 0, []
+        for chunk, out, st in zip(pdf["__chunk"], pdf["__out"], pdf["__starts"]):
+            rows.append((chunk, state, offset))
+            offset += int(st[state])
+            state = int(out[state])
+        return pd.DataFrame({key: pdf[key].iloc[0], "__chunk": [r[0] for r in rows],
+                             "__in": [r[1] for r in rows], "__offset": [r[2] for r in rows]})
+
+    entries = tables.groupBy(key).applyInPandas(chain, entry_schema)
+
+    part_schema = T.StructType([
+        T.StructField(key, key_type), T.StructField("batch_no", T.LongType()), T.StructField("jobs", T.LongType()),
+        T.StructField("weight", T.LongType()), T.StructField("__last_pos", T.LongType()),
         T.StructField("last_item", item_type)])
 
-    def fold(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(list(order), kind="mergesort")
-        weights = pdf[weight].astype("int64").tolist()
-        items = pdf[item].tolist()
-        rows = []
-        batch, total, count, last = 1, 0, 0, None
-        for w_, it in zip(weights, items):
-            if count > 0 and total + w_ > cap:
-                rows.append((batch, count, total, last))
-                batch, total, count = batch + 1, 0, 0
-            total += w_
-            count += 1
-            last = it
-        if count:
-            rows.append((batch, count, total, last))
-        out = pd.DataFrame(rows, columns=["batch_no", "jobs", "weight", "last_item"])
-        out.insert(0, key, pdf[key].iloc[0] if len(pdf) else None)
-        return out
-
-    return df.select(*cols).groupBy(key).applyInPandas(fold, schema)
+    def replay(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("__gpos")
+        state = int(pdf["__in"].iloc[0])
+        batch = int(pdf["__offset"].iloc[0]) + 1
+        out, cur = [], None
+        for w, p, it in zip(pdf["__w"].fillna(0).tolist(), pdf["__gpos"].tolist(), pdf[item].tolist()):
+            nxt, b = step(np.array([state]), w)
+            if b[0]:
+                batch += 1
+            state = int(nxt[0])
+            if cur is None or cur[0] != batch:
+                if cur is not None:
+                    out.append(cur)
+                cur = [batch, 0, 0, p, it]
+            cur[1] += 1
+            cur[2] += int(w)
+            cur[3], cur[4] = p, it
+        if cur is not None:
+            out.append(cur)
+        res = pd.DataFrame(out, columns=["batch_no", "jobs", "weight", "__last_pos", "last_item"])
+        res.insert(0, key, pdf[key].iloc[0])
+        return res
+
+    parts = pos.join(entries, [key, "__chunk"]).select(key, "__chunk", "__gpos", "__w", item, "__in", "__offset") \
+        .groupBy(key, "__chunk").applyInPandas(replay, part_schema)
+    return parts.groupBy(key, "batch_no").agg(
+        F.sum("jobs").alias("jobs"), F.sum("weight").alias("weight"),
+        F.max_by("last_item", "__last_pos").alias("last_item")).select(
+        key, F.col("batch_no").cast("int"), "jobs", "weight", "last_item")

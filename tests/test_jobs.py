@@ -172,3 +172,21 @@ def test_account_laws(spark, sf001):
     overlaps = a.join(b, (F.col("a.account_id") == F.col("b.account_id")) & (F.col("a.from_seq") < F.col("b.from_seq"))
                       & (F.coalesce(F.col("a.valid_to"), F.lit("2100-01-01").cast("timestamp")) > F.col("b.valid_from")))
     assert overlaps.count() == 0
+
+
+def test_capacity_batches_matches_sequential_fold(spark, sf001):
+    got = sorted(tuple(r) for r in workload.capacity_batches(spark, sf001).collect())
+    j = spark.read.parquet(f"{sf001}/job_runs.parquet").dropDuplicates(["job_id"]) \
+        .select("project_id", "creation_time", "job_id", "total_bytes_billed").toPandas()
+    j = j.sort_values(["project_id", "creation_time", "job_id"])
+    expected = []
+    for project, g in j.groupby("project_id", sort=False):
+        batch, total, count, last = 1, 0, 0, None
+        for b, job in zip(g["total_bytes_billed"], g["job_id"]):
+            w = 0 if b != b or b is None else math.ceil(b / 2 ** 30)
+            if count > 0 and total + w > 1000:
+                expected.append((project, batch, count, total, last))
+                batch, total, count = batch + 1, 0, 0
+            total, count, last = total + w, count + 1, job
+        expected.append((project, batch, count, total, last))
+    assert got == sorted(expected)

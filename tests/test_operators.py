@@ -214,3 +214,24 @@ def test_hierarchy_levels_and_cycle(spark):
         hierarchy_levels(cyc, "node", "parent").collect()
     with pytest.raises(HierarchyError):
         hierarchy_levels(edges, "node", "parent", max_depth=2).collect()
+
+
+def test_capacity_batches_chunked_matches_sequential(spark):
+    rng = random.Random(4)
+    rows = [("hot" if rng.random() < 0.7 else "p2", rng.choice([0, 0, 5, 90, 300, 999, 1000, 1001, 2500]), i)
+            for i in range(700)]
+    df = spark.createDataFrame(rows, "k STRING, w INT, t INT")
+    got = sorted((r.k, r.batch_no, r.jobs, r.weight, r.last_item)
+                 for r in capacity_batches(df, "k", ["t"], "w", "t", 1000, chunk_rows=37).collect())
+    expected = []
+    for k in ("hot", "p2"):
+        batch, total, count, last = 1, 0, 0, None
+        for kk, w, t in rows:
+            if kk != k:
+                continue
+            if count > 0 and total + w > 1000:
+                expected.append((k, batch, count, total, last))
+                batch, total, count = batch + 1, 0, 0
+            total, count, last = total + w, count + 1, t
+        expected.append((k, batch, count, total, last))
+    assert got == sorted(expected)
