@@ -14,8 +14,9 @@ PLAN_MODULES = ["accounts", "workload", "billing", "catalog", "members", "retail
 
 
 def find_job(name: str):
-    for m in PLAN_MODULES:
-        mod = importlib.import_module(f"ledgerlake.plans.{m}")
+    for m in PLAN_MODULES + ["streaming"]:
+        path = "ledgerlake.streaming.jobs" if m == "streaming" else f"ledgerlake.plans.{m}"
+        mod = importlib.import_module(path)
         f = getattr(mod, name, None)
         if inspect.isfunction(f) and f.__module__ == mod.__name__:
             return f
