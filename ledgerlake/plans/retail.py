@@ -77,7 +77,9 @@ def customer_hierarchy_levels(spark: SparkSession, base: str, edges: DataFrame |
     ``edges`` holds (node_id, parent_id) with a NULL parent for the root;
     the default derives a hierarchy from the customer keys."""
     if edges is None:
-        c = read_table(spark, base, "customer").select(F.col("c_custkey").alias("node_id"))
+        # node 0 is the root; a customer keyed 0 is that root, not a second node
+        c = read_table(spark, base, "customer").select(F.col("c_custkey").alias("node_id")) \
+            .where(F.col("node_id") != 0).distinct()
         kids = c.withColumn("parent_id", F.floor((F.col("node_id") - 1) / 4).cast("bigint"))
         root = spark.range(1).select(F.lit(0).cast("bigint").alias("node_id"), F.lit(None).cast("bigint").alias("parent_id"))
         edges = root.unionByName(kids)
