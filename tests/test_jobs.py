@@ -190,3 +190,29 @@ def test_capacity_batches_matches_sequential_fold(spark, sf001):
             total, count, last = total + w, count + 1, job
         expected.append((project, batch, count, total, last))
     assert got == sorted(expected)
+
+
+def test_tokenize_corpus_matches_python(spark, sf0001):
+    got = sorted(tuple(r) for r in text.tokenize_corpus(spark, sf0001).collect())
+    expected = []
+    for d in spark.read.parquet(f"{sf0001}/documents.parquet").collect():
+        if d.text is None:
+            continue
+        n = 0
+        for si, sentence in enumerate(re.split(r"(?<=[.!?])\s+", d.text)):
+            for w in re.findall(r"[^\W_]+", sentence.lower()):
+                if w not in text.STOP_WORDS:
+                    expected.append((d.doc_id, si, n, w))
+                n += 1
+    assert got == sorted(expected)
+
+
+def test_public_codes_match_base32(spark, sf001):
+    import base64
+    for r in members.public_id_codes(spark, sf001).collect():
+        if r.customer_id < 0:
+            assert r.public_code is None and r.status == "rejected"
+            continue
+        raw = r.customer_id.to_bytes((r.customer_id.bit_length() + 7) // 8, "big")
+        code = base64.b32encode(raw).decode().rstrip("=").replace("O", "8").replace("I", "9")
+        assert r.public_code == code and r.round_trip
