@@ -7,6 +7,7 @@ therefore give UTC results whatever the session time zone is.
 
 from __future__ import annotations
 
+import re
 from datetime import date, datetime, timedelta, timezone
 
 from pyspark.sql import Column
@@ -16,7 +17,7 @@ __all__ = [
     "ts_lit", "date_lit", "utc_date", "utc_day_range", "utc_hour", "utc_hour_start",
     "week_start_monday", "epoch_ms", "ms_between", "norm_token", "lower_trim",
     "blank_to_null", "cost_from_bytes", "strip_decorator", "portable_hash",
-    "whole_token", "TIB", "GIB",
+    "whole_token", "last_segment", "any_date_between", "TIB", "GIB",
 ]
 
 TIB = float(2 ** 40)
@@ -134,3 +135,17 @@ def whole_token(list_col: Column | str, token: str) -> Column:
     c = F.col(list_col) if isinstance(list_col, str) else list_col
     words = F.split(F.lower(F.trim(c)), r"\s+")
     return F.coalesce(F.array_contains(words, F.lit(token.lower())), F.lit(False))
+
+
+def last_segment(c: Column | str, sep: str = "/") -> Column:
+    """Last non-empty segment of a delimited path ('a/b/' and 'a/b' give 'b')."""
+    c = F.col(c) if isinstance(c, str) else c
+    parts = F.filter(F.split(c, re.escape(sep), -1), lambda x: x != "")
+    return F.try_element_at(parts, F.lit(-1))
+
+
+def any_date_between(dates: Column | str, lo: Column, hi: Column) -> Column:
+    """True when any element of a date array lies in [lo, hi]; false
+    otherwise, also for NULL or empty arrays (never NULL)."""
+    d = F.col(dates) if isinstance(dates, str) else dates
+    return F.coalesce(F.exists(d, lambda x: x.between(lo, hi)), F.lit(False))

@@ -76,3 +76,14 @@ def top_k_per_group(df: DataFrame, part: Sequence[str], metric: str, k: int,
     w = Window.partitionBy(*part).orderBy(F.col(metric).desc())
     fn = F.dense_rank() if dense else F.rank()
     return df.withColumn(rank_col, fn.over(w).cast("int")).where(F.col(rank_col) <= k)
+
+
+def nth_highest(df: DataFrame, part: Sequence[str], col: str, n: int, by_value: bool = True) -> DataFrame:
+    """Rows holding the ``n``-th highest ``col`` within ``part``: by distinct
+    value (``dense_rank``) or by position (``row_number``, ties broken by the
+    remaining columns).  Spark turns the rank filter into a per-group limit
+    before the shuffle."""
+    order = [F.col(col).desc()] + ([] if by_value else [F.col(c) for c in df.columns if c != col])
+    w = Window.partitionBy(*part).orderBy(*order)
+    fn = F.dense_rank() if by_value else F.row_number()
+    return df.withColumn("__r", fn.over(w)).where(F.col("__r") == n).drop("__r")

@@ -155,3 +155,16 @@ def capacity_batches(df: DataFrame, key: str, order: Sequence[str], weight: str,
         F.sum("jobs").alias("jobs"), F.sum("weight").alias("weight"),
         F.max_by("last_item", "__last_pos").alias("last_item")).select(
         key, F.col("batch_no").cast("int"), "jobs", "weight", "last_item")
+
+
+def process_durations(df: DataFrame, group: Sequence[str], run: str, ts: str, state: str,
+                      start_state: str, end_state: str) -> DataFrame:
+    """Mean time from a run's first ``start_state`` row to its first
+    ``end_state`` row, per group; runs missing either end are dropped.
+    Two conditional aggregates per run, then an average per group."""
+    per_run = df.groupBy(*group, run).agg(
+        F.min(F.when(F.col(state) == start_state, F.col(ts))).alias("__start"),
+        F.min(F.when(F.col(state) == end_state, F.col(ts))).alias("__end"))
+    done = per_run.where(F.col("__start").isNotNull() & F.col("__end").isNotNull())
+    secs = (F.unix_micros("__end") - F.unix_micros("__start")) / F.lit(1_000_000.0)
+    return done.groupBy(*group).agg(F.count(F.lit(1)).alias("runs"), F.avg(secs).alias("mean_seconds"))

@@ -430,3 +430,20 @@ def table_usage_windows(spark: SparkSession, base: str, as_of: str = "2026-10-01
     return r.groupBy("project_id", "dataset_id", "table_id").agg(
         jobs_in(1).alias("jobs_d1"), jobs_in(7).alias("jobs_d7"), jobs_in(15).alias("jobs_d15"),
         jobs_in(30).alias("jobs_d30"), users_in(7).alias("users_d7"), users_in(30).alias("users_d30"))
+
+
+def job_run_durations(spark: SparkSession, base: str) -> DataFrame:
+    """Mean seconds from a job's first running second to its done second in
+    the timeline, per job type and project; jobs that never finish in the
+    timeline are left out."""
+    from ledgerlake.operators.sequences import process_durations
+    p = read_table(spark, base, "job_periods").select("job_type", "project_id", "job_id", "period_start", "state")
+    return process_durations(p, ["job_type", "project_id"], "job_id", "period_start", "state", "RUNNING", "DONE")
+
+
+def second_costliest_jobs(spark: SparkSession, base: str, price: float = PRICE_PER_TIB) -> DataFrame:
+    """Per project, the jobs at the second-highest billed cost (ties kept)."""
+    from ledgerlake.operators.ranking import nth_highest
+    j = jobs(spark, base, F.col("total_bytes_billed").isNotNull()).select(
+        "project_id", "job_id", "user_email", cost_from_bytes("total_bytes_billed", price).alias("cost"))
+    return nth_highest(j, ["project_id"], "cost", 2)

@@ -99,3 +99,28 @@ def read_jdbc(spark: SparkSession, url: str, table: str, split_col: str, lower:
     numeric column."""
     return spark.read.jdbc(url, table, column=split_col, lowerBound=lower, upperBound=upper,
                            numPartitions=partitions, properties=properties or {})
+
+
+def read_delimited_quarantine(spark: SparkSession, path: str, schema: T.StructType, sep: str = ",",
+                              mode: str = "PERMISSIVE") -> tuple[DataFrame, DataFrame]:
+    """Delimited files with a declared schema.  ``PERMISSIVE`` returns
+    ``(good, rejected)`` where rejected rows keep the raw line;
+    ``DROPMALFORMED`` drops bad lines; ``FAILFAST`` raises on the first."""
+    if mode.upper() != "PERMISSIVE":
+        df = (spark.read.option("header", True).option("sep", sep).option("mode", mode.upper())
+              .option("timestampFormat", ISO_MICROS).schema(schema).csv(path))
+        return df, spark.createDataFrame([], T.StructType([T.StructField("raw", T.StringType())]))
+    full = T.StructType(list(schema.fields) + [T.StructField(CORRUPT, T.StringType())])
+    df = (spark.read.option("header", True).option("sep", sep).option("mode", "PERMISSIVE")
+          .option("columnNameOfCorruptRecord", CORRUPT).option("timestampFormat", ISO_MICROS)
+          .schema(full).csv(path)).cache()
+    return (df.where(F.col(CORRUPT).isNull()).drop(CORRUPT),
+            df.where(F.col(CORRUPT).isNotNull()).select(F.col(CORRUPT).alias("raw")))
+
+
+def read_raw_json(spark: SparkSession, path: str) -> DataFrame:
+    """Each line kept whole as a JSON value (``VARIANT``; NULL when it does
+    not parse) with its raw text, for schema-on-read.  ``key=value``
+    folders such as day and hour become columns."""
+    df = spark.read.option("basePath", path).text(path)
+    return df.withColumn("payload", F.try_parse_json("value")).withColumnRenamed("value", "raw")

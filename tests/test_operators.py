@@ -235,3 +235,64 @@ def test_capacity_batches_chunked_matches_sequential(spark):
             total, count, last = total + w, count + 1, t
         expected.append((k, batch, count, total, last))
     assert got == sorted(expected)
+
+
+def test_nth_highest_by_value_and_position(spark):
+    from ledgerlake.operators.ranking import nth_highest
+    df = spark.createDataFrame([("a", 5), ("a", 9), ("a", 9), ("a", 7), ("b", 1)], "g STRING, v INT")
+    assert sorted(tuple(r) for r in nth_highest(df, ["g"], "v", 2).collect()) == [("a", 7)]
+    assert sorted(tuple(r) for r in nth_highest(df, ["g"], "v", 2, by_value=False).collect()) == [("a", 9)]
+
+
+def test_process_durations_drop_incomplete(spark):
+    from ledgerlake.operators.sequences import process_durations
+    df = spark.createDataFrame([("g", "r1", ts(1, 0, 0), "RUNNING"), ("g", "r1", ts(1, 0, 2), "DONE"),
+                                ("g", "r2", ts(1, 1, 0), "RUNNING"), ("g", "r2", ts(1, 1, 4), "DONE"),
+                                ("g", "r3", ts(1, 2, 0), "RUNNING")], "grp STRING, run STRING, t TIMESTAMP, s STRING")
+    out = process_durations(df, ["grp"], "run", "t", "s", "RUNNING", "DONE").collect()[0]
+    assert out.runs == 2 and out.mean_seconds == 180.0
+
+
+def test_path_and_date_helpers(spark):
+    from ledgerlake.functions.columns import any_date_between, last_segment
+    df = spark.createDataFrame([("gs://b/x/y/",), ("gs://b/x/y",), ("z",), (None,)], "u STRING")
+    assert [r[0] for r in df.select(last_segment("u")).collect()] == ["y", "y", "z", None]
+    d = spark.createDataFrame([([dt.date(2026, 9, 1), dt.date(2026, 9, 20)],), ([],), (None,)], "d ARRAY<DATE>")
+    got = [r[0] for r in d.select(any_date_between("d", F.lit(dt.date(2026, 9, 15)), F.lit(dt.date(2026, 9, 30)))).collect()]
+    assert got == [True, False, False]
+
+
+def test_sql_functions_compose(spark):
+    from ledgerlake.functions.sql_functions import register_sql_functions
+    register_sql_functions(spark)
+    r = spark.sql("SELECT tib_cost(1099511627776, 6.25) AS c, norm_token('  ab ') AS t, "
+                  "strip_decorator('tbl$2026') AS s, norm_token(strip_decorator(' x@1 ')) AS n").collect()[0]
+    assert (r.c, r.t, r.s, r.n) == (6.25, "AB", "tbl", "X")
+
+
+def test_conform_types_and_layout(spark):
+    from ledgerlake.operators.layout import conform_types, partition_skew, rebalance
+    df = spark.createDataFrame([(None, None, None), ("a", 1, 2.5)], "s STRING, i BIGINT, d DOUBLE")
+    assert [tuple(r) for r in conform_types(df).collect()] == [("", 0, 0.0), ("a", 1, 2.5)]
+    hot = spark.createDataFrame([("hot", i) for i in range(400)] + [("cold", i) for i in range(40)], "k STRING, v INT")
+    plain = partition_skew(rebalance(hot, 8, ["k"])).collect()
+    salted = partition_skew(rebalance(hot, 8, ["k"], salt=8)).collect()
+    assert max(r.rows for r in salted) < max(r.rows for r in plain)
+    assert sum(r.rows for r in salted) == 440
+
+
+def test_delimited_quarantine_and_raw_json(spark, tmp_path):
+    from pyspark.sql import types as T
+    from ledgerlake.sources.files import read_delimited_quarantine, read_raw_json
+    p = tmp_path / "in.csv"
+    # made-up file: one line has a non-numeric count
+    p.write_text("name,n\na,1\nb,oops\nc,3\n")
+    schema = T.StructType([T.StructField("name", T.StringType()), T.StructField("n", T.IntegerType())])
+    good, bad = read_delimited_quarantine(spark, str(p), schema)
+    assert sorted(tuple(r) for r in good.collect()) == [("a", 1), ("c", 3)]
+    assert [r.raw for r in bad.collect()] == ["b,oops"]
+    folder = tmp_path / "raw" / "day=2026-09-30" / "hour=01"
+    folder.mkdir(parents=True)
+    (folder / "part.json").write_text('{"a": 1}\n{"a": \n')
+    rows = read_raw_json(spark, str(tmp_path / "raw")).select("raw", "payload", "day", "hour").collect()
+    assert sorted((r.payload is None, str(r.day), r.hour) for r in rows) == [(False, "2026-09-30", 1), (True, "2026-09-30", 1)]
