@@ -98,3 +98,15 @@ def hierarchy_levels(edges: DataFrame, node: str, parent: str, max_depth: int =
         done = done.unionByName(nxt).checkpoint()
         frontier = nxt
     return e.join(done, "n", "left").select(F.col("n").alias(node), F.col("p").alias(parent), "level")
+
+
+def join_self_compare(nodes: DataFrame, edges: DataFrame, node: str, link: str, value: str,
+                      threshold: float | None = None) -> DataFrame:
+    """Nodes whose ``value`` beats their linked node's (``edges`` maps
+    ``node`` to ``link``); a node without a link qualifies when its value is
+    above ``threshold`` (never, when no threshold is given)."""
+    other = nodes.select(F.col(node).alias("__o"), F.col(value).alias("__ov"))
+    j = nodes.join(edges.select(node, link), node, "left").join(other, F.col(link) == F.col("__o"), "left")
+    beats = F.col(value) > F.col("__ov")
+    alone = F.col("__o").isNull() & (F.lit(False) if threshold is None else F.col(value) > F.lit(threshold))
+    return j.where(F.coalesce(beats, F.lit(False)) | alone).select(*nodes.columns)

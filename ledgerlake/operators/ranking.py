@@ -87,3 +87,24 @@ def nth_highest(df: DataFrame, part: Sequence[str], col: str, n: int, by_value:
     w = Window.partitionBy(*part).orderBy(*order)
     fn = F.dense_rank() if by_value else F.row_number()
     return df.withColumn("__r", fn.over(w)).where(F.col("__r") == n).drop("__r")
+
+
+def swap_adjacent(df: DataFrame, part: Sequence[str], order: Sequence[str], col: str) -> DataFrame:
+    """Swap ``col`` between rows 1-2, 3-4, ... in ``order`` within ``part``;
+    an odd last row keeps its value."""
+    w = Window.partitionBy(*part).orderBy(*order)
+    rn = F.row_number().over(w)
+    staged = df.withColumn("__rn", rn).withColumn("__next", F.lead(col).over(w)).withColumn("__prev", F.lag(col).over(w))
+    swapped = F.when(F.col("__rn") % 2 == 1, F.coalesce(F.col("__next"), F.col(col))).otherwise(F.col("__prev"))
+    return staged.withColumn(col, swapped).drop("__rn", "__next", "__prev")
+
+
+def pivot_lists(df: DataFrame, category: str, value: str, categories: Sequence[str],
+                ascending: bool = True) -> DataFrame:
+    """One column per category holding its values sorted, aligned by rank:
+    row k has the k-th value of every category (NULL where a category has
+    fewer).  Input should be aggregated or small per category; the pivot
+    values are given, so no extra job discovers them."""
+    o = F.col(value).asc() if ascending else F.col(value).desc()
+    ranked = df.withColumn("rank", F.row_number().over(Window.partitionBy(category).orderBy(o, value)))
+    return ranked.groupBy("rank").pivot(category, list(categories)).agg(F.first(value)).orderBy("rank")

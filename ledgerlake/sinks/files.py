@@ -93,3 +93,29 @@ def publish_snapshot(spark: SparkSession, df: DataFrame, root: str, view: str, a
             if day < limit:
                 delete_own(spark, f"{root.rstrip('/')}/{name}")
     return spark.table(view)
+
+
+def save_table(df: DataFrame, name: str, mode: str = "append", path: str | None = None) -> str:
+    """Create or load a catalog table.  ``overwrite`` replaces it (create
+    as select / truncate and load); ``append`` inserts by column *name*:
+    the frame is aligned to the table's column order and columns it lacks
+    are NULL."""
+    spark = df.sparkSession
+    if mode == "append" and spark.catalog.tableExists(name):
+        target = spark.table(name).schema
+        aligned = df.select(*[(F.col(f.name) if f.name in df.columns else F.lit(None)).cast(f.dataType).alias(f.name)
+                              for f in target.fields])
+        aligned.write.insertInto(name)
+        return name
+    w = df.write.mode(mode)
+    if path:
+        w = w.option("path", path)
+    w.saveAsTable(name)
+    return name
+
+
+def write_jdbc(df: DataFrame, url: str, table: str, properties: dict | None = None, truncate: bool = True) -> None:
+    """Empty and reload a serving table over JDBC (truncate keeps the
+    table's definition and grants)."""
+    (df.write.mode("overwrite").option("truncate", truncate)
+       .jdbc(url, table, properties=properties or {}))

@@ -124,3 +124,25 @@ def read_raw_json(spark: SparkSession, path: str) -> DataFrame:
     folders such as day and hour become columns."""
     df = spark.read.option("basePath", path).text(path)
     return df.withColumn("payload", F.try_parse_json("value")).withColumnRenamed("value", "raw")
+
+
+def generate_rows(spark: SparkSession, n: int, seed: int = 7, partitions: int | None = None) -> DataFrame:
+    """Synthetic order rows built on executors from ``spark.range``: id,
+    customer, amount and order time derived from seeded hashes of the id,
+    so any ``n`` is generated in parallel and the same seed gives the same
+    rows."""
+    r = spark.range(0, n, numPartitions=partitions) if partitions else spark.range(0, n)
+    h = F.xxhash64(F.col("id"), F.lit(seed))
+    return r.select(
+        F.col("id").alias("order_id"),
+        F.pmod(h, F.lit(max(1, n // 10))).alias("customer_id"),
+        (F.pmod(F.xxhash64(F.col("id"), F.lit(seed + 1)), F.lit(100_000)) / 100.0).alias("amount"),
+        F.timestamp_seconds(F.lit(1_788_220_800) + F.pmod(h, F.lit(30 * 86_400))).alias("order_ts"))
+
+
+def sql_over_views(spark: SparkSession, views: dict[str, DataFrame], sql: str, params: dict | None = None) -> DataFrame:
+    """Run SQL with named parameters (``:name``) over DataFrames registered
+    as temporary views; values are bound, never pasted into the text."""
+    for name, df in views.items():
+        df.createOrReplaceTempView(name)
+    return spark.sql(sql, args=params or {})

@@ -180,3 +180,13 @@ def stream_ingest_json(spark: SparkSession, source_dir: str, schema: T.StructTyp
 
     run_available(stream.writeStream.foreachBatch(each_batch), f"{root}/checkpoint")
     return sink, rejects
+
+
+def stream_route_by_event_date(spark: SparkSession, source: DataFrame, root: str, date_col: str = "event_date") -> str:
+    """File streamed rows under the day they happened (``date_col``), not
+    the day they arrived; late rows land in old day folders and nothing is
+    dropped.  The file sink's commit log makes restarts exactly-once."""
+    out = f"{root}/by_{date_col}"
+    run_available(source.writeStream.format("parquet").outputMode("append").option("path", out)
+                  .partitionBy(date_col), f"{root}/checkpoint")
+    return out

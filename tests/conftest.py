@@ -18,7 +18,7 @@ def data_root() -> str:
 def spark():
     ck = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     s = build_session("local[4]", app_name="ledgerlake-tests", shuffle_partitions=8, checkpoint_dir=ck,
-                      extra={"spark.driver.memory": "4g"})
+                      extra={"spark.driver.memory": "4g", "spark.sql.warehouse.dir": ck + "/warehouse"})
     s.sparkContext.setLogLevel("ERROR")
     yield s
     s.stop()

@@ -296,3 +296,69 @@ def test_delimited_quarantine_and_raw_json(spark, tmp_path):
     (folder / "part.json").write_text('{"a": 1}\n{"a": \n')
     rows = read_raw_json(spark, str(tmp_path / "raw")).select("raw", "payload", "day", "hour").collect()
     assert sorted((r.payload is None, str(r.day), r.hour) for r in rows) == [(False, "2026-09-30", 1), (True, "2026-09-30", 1)]
+
+
+def test_swap_adjacent_and_pivot_lists(spark):
+    from ledgerlake.operators.ranking import pivot_lists, swap_adjacent
+    seats = spark.createDataFrame([(1, "a"), (2, "b"), (3, "c"), (4, "d"), (5, "e")], "id INT, name STRING")
+    out = [r.name for r in swap_adjacent(seats, [], ["id"], "name").orderBy("id").collect()]
+    assert out == ["b", "a", "d", "c", "e"]
+    df = spark.createDataFrame([("x", 3), ("x", 1), ("y", 2)], "cat STRING, v INT")
+    rows = [tuple(r) for r in pivot_lists(df, "cat", "v", ["x", "y"]).collect()]
+    assert rows == [(1, 1, 2), (2, 3, None)]
+
+
+def test_join_self_compare(spark):
+    from ledgerlake.operators.joins import join_self_compare
+    nodes = spark.createDataFrame([(1, 100.0), (2, 150.0), (3, 90.0), (4, 500.0)], "id INT, pay DOUBLE")
+    edges = spark.createDataFrame([(2, 1), (3, 1)], "id INT, boss INT")
+    assert sorted(r.id for r in join_self_compare(nodes, edges, "id", "boss", "pay", threshold=400).collect()) == [2, 4]
+
+
+def test_bucketed_join_needs_no_shuffle(spark):
+    from ledgerlake.sinks.files import write_bucketed
+    a = spark.range(2000).withColumnRenamed("id", "k").withColumn("x", F.col("k") * 2)
+    b = spark.range(2000).withColumnRenamed("id", "k").withColumn("y", F.col("k") * 3)
+    write_bucketed(a, "bucket_a", 8, "k")
+    write_bucketed(b, "bucket_b", 8, "k")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        j = spark.table("bucket_a").join(spark.table("bucket_b"), "k")
+        plan = j._jdf.queryExecution().executedPlan().toString()
+        assert "Exchange" not in plan and j.count() == 2000
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_save_table_appends_by_name(spark):
+    from ledgerlake.sinks.files import save_table
+    save_table(spark.createDataFrame([(10, "a")], "inventory INT, product STRING"), "produce", "overwrite")
+    save_table(spark.createDataFrame([("b", 20)], "product STRING, inventory INT"), "produce", "append")
+    assert sorted(tuple(r) for r in spark.table("produce").collect()) == [(10, "a"), (20, "b")]
+
+
+def test_generate_rows_sql_and_vectorized(spark):
+    import pandas as pd
+    from ledgerlake.functions.vectorized import vectorized
+    from ledgerlake.sources.files import generate_rows, sql_over_views
+    g = generate_rows(spark, 5000, seed=3)
+    assert g.count() == 5000 and sorted(g.limit(5).collect()) == sorted(generate_rows(spark, 5000, seed=3).limit(5).collect())
+    out = sql_over_views(spark, {"orders_v": g}, "SELECT count(*) AS n FROM orders_v WHERE amount >= :lo", {"lo": 500.0})
+    assert out.collect()[0].n == g.where("amount >= 500").count()
+
+    def double(s: pd.Series) -> pd.Series:
+        return s * 2
+
+    twice = vectorized(double, "double")
+    assert g.select(twice("amount").alias("a2"), "amount").where("a2 != amount * 2").count() == 0
+
+
+def test_stream_route_by_event_date(spark, sf0001, tmp_path):
+    from ledgerlake.streaming.jobs import stream_route_by_event_date
+    a = spark.read.parquet(f"{sf0001}/member_activity.parquet")
+    a.repartition(3).write.parquet(str(tmp_path / "landing"))
+    src = spark.readStream.schema(a.schema).option("maxFilesPerTrigger", 1).parquet(str(tmp_path / "landing"))
+    out = stream_route_by_event_date(spark, src, str(tmp_path / "job"))
+    back = spark.read.parquet(out)
+    assert back.count() == a.count()
+    assert back.select(*a.columns).exceptAll(a).count() == 0
