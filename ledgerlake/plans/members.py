@@ -683,3 +683,24 @@ def interest_fact(spark: SparkSession, base: str, day: str = "2026-10-01") -> Da
         "unit_id", "customer_id", "member_ids", "alias_ids", "state_code", "first_created", "last_access",
         "interests", F.array_sort(F.array_distinct(F.concat("interests", parents))).alias("unified_interests"),
         "segments", F.datediff(as_of, "last_click").alias("days_since_click"))
+
+
+def dimension_keys(df: DataFrame, natural: str, key: str) -> DataFrame:
+    """Surrogate keys 1..n for the distinct non-NULL values of ``natural``,
+    numbered in the order of their SHA-256 so reruns give the same keys;
+    returns (natural, <key>, <natural>_hash)."""
+    from ledgerlake.operators.ranking import stable_row_ids
+    d = df.select(natural).where(F.col(natural).isNotNull()).distinct() \
+        .withColumn(f"{natural}_hash", F.sha2(F.col(natural), 256))
+    return stable_row_ids(d, [f"{natural}_hash", natural], "__id").withColumn(key, F.col("__id") + 1).drop("__id")
+
+
+def member_dimension_keys(spark: SparkSession, base: str, day: str = "2026-10-01") -> DataFrame:
+    """Flatten each member's alias ids and attach surrogate keys for members
+    and aliases plus natural-key hashes; NULL keys stay NULL (a member
+    without aliases keeps one row with NULL alias fields)."""
+    p = snapshot(spark, base, day).select("member_token", "customer_id", F.explode_outer("alias_ids").alias("alias_id"))
+    members_dim = dimension_keys(p, "member_token", "member_key")
+    alias_dim = dimension_keys(p, "alias_id", "alias_key")
+    return p.join(members_dim, "member_token", "left").join(alias_dim, "alias_id", "left").select(
+        "member_token", "member_key", "member_token_hash", "customer_id", "alias_id", "alias_key", "alias_id_hash")
