@@ -110,3 +110,15 @@ def join_self_compare(nodes: DataFrame, edges: DataFrame, node: str, link: str,
     beats = F.col(value) > F.col("__ov")
     alone = F.col("__o").isNull() & (F.lit(False) if threshold is None else F.col(value) > F.lit(threshold))
     return j.where(F.coalesce(beats, F.lit(False)) | alone).select(*nodes.columns)
+
+
+def parents_in_box(parents: DataFrame, points: str, lat_lo: float, lat_hi: float, lon_lo: float,
+                   lon_hi: float, lat: str = "lat", lon: str = "lon") -> DataFrame:
+    """Parent rows with at least one point of their ``points`` array
+    (structs with ``lat`` and ``lon``) inside the rectangle, bounds
+    inclusive, plus ``points_inside``.  Planar test per row: no explode,
+    no join, no shuffle."""
+    def inside(p: Column) -> Column:
+        return p[lat].between(lat_lo, lat_hi) & p[lon].between(lon_lo, lon_hi)
+    return parents.where(F.coalesce(F.exists(points, inside), F.lit(False))) \
+                  .withColumn("points_inside", F.size(F.filter(points, inside)))

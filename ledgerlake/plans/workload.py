@@ -447,3 +447,47 @@ def second_costliest_jobs(spark: SparkSession, base: str, price: float = PRICE_P
     j = jobs(spark, base, F.col("total_bytes_billed").isNotNull()).select(
         "project_id", "job_id", "user_email", cost_from_bytes("total_bytes_billed", price).alias("cost"))
     return nth_highest(j, ["project_id"], "cost", 2)
+
+
+WRITE_STATEMENTS = ["CREATE_TABLE_AS_SELECT", "INSERT", "MERGE", "DELETE"]
+
+
+def table_lineage(spark: SparkSession, base: str) -> DataFrame:
+    """Table-level lineage from the job log: for every job that writes a
+    table (its last referenced table), one edge from each other table it
+    reads.  Returns distinct (parent, child) table paths."""
+    j = jobs(spark, base, F.col("statement_type").isin(WRITE_STATEMENTS) & (F.size("referenced_tables") > 0))
+    paths = F.transform("referenced_tables", lambda t: F.concat_ws(
+        ".", t["project_id"], t["dataset_id"], strip_decorator(t["table_id"])))
+    w = j.select("job_id", paths.alias("__p"))
+    child = F.element_at("__p", -1)
+    return w.select(F.explode(F.array_distinct(F.slice("__p", 1, F.size("__p") - 1))).alias("parent"),
+                    child.alias("child")).where(F.col("parent") != F.col("child")).distinct()
+
+
+def dependency_report(spark: SparkSession, base: str, day: str = "2026-09-30") -> DataFrame:
+    """Per workflow group (the dataset a job writes into) and day: each
+    task (table written in the group), its direct parents with whether
+    every write of the parent that day succeeded (NULL when the parent was
+    not written that day), and its children outside the group.
+
+    Columns: group_id, task, relation ('parent' or 'outside_child'),
+    other_task, succeeded."""
+    edges = table_lineage(spark, base)
+    d = date_lit(day)
+    j = jobs(spark, base, F.col("statement_type").isin(WRITE_STATEMENTS) & (F.size("referenced_tables") > 0))
+    last = F.element_at("referenced_tables", -1)
+    writes = j.select(F.concat_ws(".", last["project_id"], last["dataset_id"], strip_decorator(last["table_id"]))
+                      .alias("table"), utc_date("creation_time").alias("day"),
+                      ((F.col("state") == "DONE") & F.col("error_result").isNull()).alias("ok"))
+    status = writes.where(F.col("day") == d).groupBy(F.col("table").alias("parent")).agg(
+        F.bool_and("ok").alias("succeeded"))
+    tasks = writes.select(F.col("table").alias("task")).distinct() \
+        .withColumn("group_id", F.split("task", r"\.").getItem(1))
+    parents = tasks.join(edges, F.col("task") == F.col("child")).join(status, "parent", "left").select(
+        "group_id", "task", F.lit("parent").alias("relation"), F.col("parent").alias("other_task"), "succeeded")
+    children = tasks.join(edges, F.col("task") == F.col("parent")).where(
+        F.split("child", r"\.").getItem(1) != F.col("group_id")).select(
+        "group_id", "task", F.lit("outside_child").alias("relation"), F.col("child").alias("other_task"),
+        F.lit(None).cast("boolean").alias("succeeded"))
+    return parents.unionByName(children)
