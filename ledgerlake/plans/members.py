@@ -704,3 +704,44 @@ def member_dimension_keys(spark: SparkSession, base: str, day: str = "2026-10-01
     alias_dim = dimension_keys(p, "alias_id", "alias_key")
     return p.join(members_dim, "member_token", "left").join(alias_dim, "alias_id", "left").select(
         "member_token", "member_key", "member_token_hash", "customer_id", "alias_id", "alias_key", "alias_id_hash")
+
+
+def retired_member_xref(spark: SparkSession, base: str, day: str = "2026-10-01") -> DataFrame:
+    """Retired-to-current member ids: within a customer (not NULL, not -1)
+    on the day's snapshot, the newest member (latest created_ts, then
+    greatest token) is current and its siblings are retired."""
+    p = snapshot(spark, base, day).where(F.col("customer_id").isNotNull() & (F.col("customer_id") != -1))
+    current = p.groupBy("customer_id").agg(F.max(F.struct("created_ts", "member_token")).alias("__c")) \
+        .select("customer_id", F.col("__c.member_token").alias("current_token"))
+    return p.join(current, "customer_id").where(F.col("member_token") != F.col("current_token")) \
+        .select(F.col("member_token").alias("retired_token"), "current_token")
+
+
+def remap_member_ids(spark: SparkSession, base: str, day: str = "2026-10-01",
+                     default_desc: str = "unbanded") -> DataFrame:
+    """Score facts with retired member ids replaced by current ones (the
+    original kept), a missing score filled from the member's latest known
+    score of that type, and the band description defaulted when the score
+    falls in no band.  Columns: score_id, member_token, original_token,
+    score_type_id, score, score_filled, effective_ts, band_desc."""
+    s = read_table(spark, base, "member_scores")
+    xref = retired_member_xref(spark, base, day)
+    known = s.where(F.col("score").isNotNull())
+    fallback = known.groupBy("member_token", "score_type_id").agg(
+        F.max(F.struct("effective_ts", "score_id", "score")).alias("__f")) \
+        .select("member_token", "score_type_id", F.col("__f.score").alias("fallback_score"))
+    j = s.join(xref, s["member_token"] == xref["retired_token"], "left") \
+         .join(fallback, ["member_token", "score_type_id"], "left")
+    filled = F.coalesce(F.col("score"), F.col("fallback_score"))
+    facts = j.select("score_id", F.coalesce("current_token", "member_token").alias("member_token"),
+                     F.col("member_token").alias("original_token"), "score_type_id", filled.alias("score"),
+                     (F.col("score").isNull() & F.col("fallback_score").isNotNull()).alias("score_filled"),
+                     "effective_ts")
+    bands = read_table(spark, base, "score_bands").dropDuplicates(["score_type_id", "band_code", "valid_from"])
+    cond = ((facts["score_type_id"] == bands["score_type_id"]) & (bands["valid_from"] <= facts["effective_ts"])
+            & (bands["valid_to"].isNull() | (facts["effective_ts"] < bands["valid_to"]))
+            & (facts["score"] >= bands["score_min"]) & (facts["score"] <= bands["score_max"]))
+    out = facts.join(bands.select("score_type_id", "valid_from", "valid_to", "score_min", "score_max", "band_desc"),
+                     cond, "left")
+    return out.select("score_id", "member_token", "original_token", facts["score_type_id"], "score", "score_filled",
+                      "effective_ts", F.coalesce("band_desc", F.lit(default_desc)).alias("band_desc"))
