@@ -45,26 +45,23 @@ def scd2(log: DataFrame, keys: Sequence[str], ts: str, seq: str, tracked: Sequen
     the changes is not sorted in a single task.  ``seq`` must be unique.
     """
     from ledgerlake.functions.columns import utc_date
-    from ledgerlake.operators.sequences import adjacent_pairs
+    from ledgerlake.operators.sequences import with_neighbor
     keys = list(keys)
     key = keys[0] if len(keys) == 1 else "__key"
     rows = log if len(keys) == 1 else log.withColumn("__key", F.struct(*keys))
     rows = rows.withColumn("__d", F.coalesce(F.col(flag) == "D", F.lit(False))).withColumn("__day", utc_date(ts))
-    pairs = adjacent_pairs(rows, key, "__day", [ts, seq], [seq, "__d", *tracked])
-    prev = pairs.select(key, F.col(f"next_{seq}").alias(seq), F.col("__d").alias("__prev_d"),
-                        *[F.col(c).alias(f"__prev_{c}") for c in tracked]).withColumn("__has_prev", F.lit(True))
-    j = rows.join(prev, [key, seq], "left")
+    rows = with_neighbor(rows, key, "__day", [ts, seq], ["__d", *tracked], "previous")
     differs = F.lit(False)
     for c in tracked:
-        differs = differs | ~F.col(c).eqNullSafe(F.col(f"__prev_{c}"))
-    opens = (~F.col("__d")) & (F.col("__has_prev").isNull() | F.col("__prev_d") | differs)
-    events = j.withColumn("__opens", opens).where(F.col("__opens") | F.col("__d"))
-    nxt = adjacent_pairs(events, key, "__day", [ts, seq], [seq, ts]).select(
-        key, F.col(seq), F.col(f"next_{ts}").alias("valid_to"))
-    versions = events.where("__opens").join(nxt, [key, seq], "left")
+        differs = differs | ~F.col(c).eqNullSafe(F.col(f"prev_{c}"))
+    opens = (~F.col("__d")) & (~F.col("has_prev") | F.col("prev___d") | differs)
+    extra = [c for c in keys if c != key]
+    events = rows.withColumn("__opens", opens).where(F.col("__opens") | F.col("__d")) \
+        .select(key, *extra, ts, seq, "__d", "__day", "__opens", *tracked)
+    versions = with_neighbor(events, key, "__day", [ts, seq], [ts], "next").where("__opens")
     return versions.select(
-        *keys, F.col(ts).alias("valid_from"), F.col(seq).alias("from_seq"), "valid_to",
-        F.col("valid_to").isNull().alias("is_current"), *tracked)
+        *keys, F.col(ts).alias("valid_from"), F.col(seq).alias("from_seq"), F.col(f"next_{ts}").alias("valid_to"),
+        F.col(f"next_{ts}").isNull().alias("is_current"), *tracked)
 
 
 def scd3(log: DataFrame, keys: Sequence[str], ts: str, seq: str, col: str,

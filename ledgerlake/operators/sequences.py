@@ -168,3 +168,38 @@ def process_durations(df: DataFrame, group: Sequence[str], run: str, ts: str, st
     done = per_run.where(F.col("__start").isNotNull() & F.col("__end").isNotNull())
     secs = (F.unix_micros("__end") - F.unix_micros("__start")) / F.lit(1_000_000.0)
     return done.groupBy(*group).agg(F.count(F.lit(1)).alias("runs"), F.avg(secs).alias("mean_seconds"))
+
+
+def with_neighbor(df: DataFrame, key: str, bucket: str, order: Sequence[str], carry: Sequence[str],
+                  direction: str = "previous") -> DataFrame:
+    """Every row with the ``carry`` columns of the row before it
+    (``direction='previous'``, columns ``prev_<c>``) or after it
+    (``'next'``, columns ``next_<c>``) per ``key`` in ``order``, plus
+    ``has_<prev|next>``.
+
+    ``bucket`` (for example the UTC day) must be non-decreasing along
+    ``order``.  A window per (key, bucket) serves rows inside a bucket;
+    the edge row of a bucket takes its neighbour from a small per-bucket
+    table (last or first row of the adjacent non-empty bucket).  Both sides
+    are partitioned by (key, bucket), so a key with a large share of the
+    rows is spread over its buckets and the big side shuffles once.
+    """
+    prev = direction == "previous"
+    p = "prev" if prev else "next"
+    fields = list(dict.fromkeys([*order, *carry]))
+    w = Window.partitionBy(key, bucket).orderBy(*order)
+    fn = F.lag if prev else F.lead
+    out = df
+    for c in carry:
+        out = out.withColumn(f"__n_{c}", fn(c).over(w))
+    out = out.withColumn("__edge", fn(F.lit(1)).over(w).isNull())
+    st = F.struct(*[F.col(c) for c in fields])
+    per_bucket = df.groupBy(key, bucket).agg(F.max(st).alias("__last"), F.min(st).alias("__first"))
+    wb = Window.partitionBy(key).orderBy(bucket)
+    nb = F.lag("__last").over(wb) if prev else F.lead("__first").over(wb)
+    per_bucket = per_bucket.select(key, bucket, nb.alias("__nb"))
+    out = out.join(per_bucket, [key, bucket], "left")
+    for c in carry:
+        out = out.withColumn(f"{p}_{c}", F.when(F.col("__edge"), F.col(f"__nb.{c}")).otherwise(F.col(f"__n_{c}")))
+    has = F.when(F.col("__edge"), F.col("__nb").isNotNull()).otherwise(F.lit(True))
+    return out.withColumn(f"has_{p}", has).drop("__edge", "__nb", *[f"__n_{c}" for c in carry])

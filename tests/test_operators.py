@@ -362,3 +362,16 @@ def test_stream_route_by_event_date(spark, sf0001, tmp_path):
     back = spark.read.parquet(out)
     assert back.count() == a.count()
     assert back.select(*a.columns).exceptAll(a).count() == 0
+
+
+def test_with_neighbor_matches_lag_and_lead(spark):
+    from ledgerlake.operators.sequences import with_neighbor
+    rng = random.Random(12)
+    rows = [("hot" if rng.random() < 0.6 else f"k{rng.randint(0, 4)}", ts(rng.randint(1, 5), rng.randint(0, 23)), i)
+            for i in range(300)]
+    df = spark.createDataFrame(rows, "k STRING, t TIMESTAMP, id INT").withColumn("d", F.to_date("t"))
+    w = Window.partitionBy("k").orderBy("t", "id")
+    exp = {r.id: (r.p, r.n) for r in df.select("id", F.lag("id").over(w).alias("p"), F.lead("id").over(w).alias("n")).collect()}
+    prev = {r.id: r.prev_id for r in with_neighbor(df, "k", "d", ["t", "id"], ["id"], "previous").collect()}
+    nxt = {r.id: r.next_id for r in with_neighbor(df, "k", "d", ["t", "id"], ["id"], "next").collect()}
+    assert {i: (prev[i], nxt[i]) for i in prev} == exp
