@@ -7,7 +7,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.operators.dedupe import pick_per_key
 from ledgerlake.plans.members import resolve_ids
 from ledgerlake.sources.tables import read_table
 
@@ -31,16 +30,13 @@ def normalize_app_name(c):
 def latest_device_per_install(spark: SparkSession, base: str) -> DataFrame:
     """Newest record per install with first-seen time and normalised app name."""
     i = installs(spark, base)
-    first = i.groupBy("install_id").agg(F.min("install_ts").alias("first_seen"))
-    cols = ["install_id", "event_ts", "event_name", "feed", "app_id", "app_name", "platform", "ios_ad_id",
-            "android_ad_id", "customer_user_id", "install_ts"]
-    # greatest event_ts; ties go to the least event_name, then feed
-    by_ts = i.groupBy("install_id").agg(F.max("event_ts").alias("__ts"))
-    cand = i.join(by_ts, "install_id").where(F.col("event_ts") == F.col("__ts"))
-    latest = pick_per_key(cand.select(*cols), ["install_id"],
-                          ["event_name", "feed", "app_id", "app_name", "platform", "ios_ad_id", "android_ad_id",
-                           "customer_user_id", "install_ts"], latest=False)
-    return latest.join(first, "install_id").select(
+    # one aggregate: the least struct led by the negated event time is the
+    # newest record, ties going to the least event_name, then feed
+    rec = F.struct((-F.unix_micros("event_ts")).alias("__nts"), "event_name", "feed", "app_id", "app_name",
+                   "platform", "ios_ad_id", "android_ad_id", "customer_user_id", "install_ts", "event_ts")
+    g = i.groupBy("install_id").agg(F.min(rec).alias("__r"), F.min("install_ts").alias("first_seen"))
+    latest = g.select("install_id", "first_seen", "__r.*")
+    return latest.select(
         "install_id", "app_id", normalize_app_name(F.col("app_name")).alias("app_name_norm"),
         F.lower("platform").alias("platform"), "event_name", "event_ts", "first_seen", "ios_ad_id",
         "android_ad_id", "customer_user_id")

@@ -642,9 +642,6 @@ def public_id_codes(spark: SparkSession, base: str) -> DataFrame:
         F.coalesce("collisions", F.lit(1)).cast("bigint").alias("collisions"))
 
 
-OPT_IN_EVENT_KINDS = OPT_IN_KINDS
-
-
 def interest_fact(spark: SparkSession, base: str, day: str = "2026-10-01") -> DataFrame:
     """One row per customer (else per member) of the day's snapshot:
     demographics, access dates, and distinct sorted arrays of member ids,
@@ -658,7 +655,7 @@ def interest_fact(spark: SparkSession, base: str, day: str = "2026-10-01") -> Da
         F.concat(F.lit("M"), F.col("member_token")))
     p = p.withColumn("unit_id", unit)
     a = activity(spark, base).where(F.col("tok").isNotNull() & (F.col("event_date") <= as_of))
-    subs = a.where((F.col("etype") == "sub") & F.col("event_status").isin(OPT_IN_EVENT_KINDS)) \
+    subs = a.where((F.col("etype") == "sub") & F.col("event_status").isin(OPT_IN_KINDS)) \
         .select(F.col("tok").alias("member_token"), F.lower("sub_code").alias("interest")).distinct()
     clicks = a.where(F.col("etype") == "click").groupBy(F.col("tok").alias("member_token")).agg(
         F.max("event_date").alias("last_click"))
