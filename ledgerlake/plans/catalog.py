@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerlake.functions.columns import date_lit, strip_decorator, ts_lit
+from ledgerlake.functions.columns import date_lit, ts_lit
 from ledgerlake.plans.workload import jobs
 from ledgerlake.sources.tables import read_table
 

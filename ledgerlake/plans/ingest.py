@@ -4,7 +4,6 @@ ingestion of a landing folder, and date-shard families."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerlake.sources.files import read_json_quarantine, read_shards
