@@ -742,3 +742,22 @@ def remap_member_ids(spark: SparkSession, base: str, day: str = "2026-10-01",
                      cond, "left")
     return out.select("score_id", "member_token", "original_token", facts["score_type_id"], "score", "score_filled",
                       "effective_ts", F.coalesce("band_desc", F.lit(default_desc)).alias("band_desc"))
+
+
+def pending_loads(spark: SparkSession, base: str, day: str = "2026-09-30", batch_col: str = "sub_code") -> DataFrame:
+    """Ready batches with source rows but no target rows for ``day``.
+
+    Each feed (``batch_col``) is a batch.  A batch is ready when it
+    delivered any row before the nightly load at the next midnight (UTC).
+    Source rows are the batch's events dated ``day``; target rows are those
+    of them that had arrived by the load, i.e. what the load could file
+    under that day.  Grouped counts and one join, no loop over batches.
+    Columns: batch, day, source_rows, target_rows."""
+    d = date_lit(day)
+    load_at = F.timestamp_seconds((F.unix_date(d).cast("bigint") + 1) * F.lit(86400))
+    a = read_table(spark, base, "member_activity")
+    ready = a.where(F.col("ingest_ts") < load_at).select(F.col(batch_col).alias("batch")).distinct()
+    counts = a.where(F.col("event_date") == d).groupBy(F.col(batch_col).alias("batch")).agg(
+        F.count(F.lit(1)).alias("source_rows"), F.count_if(F.col("ingest_ts") < load_at).alias("target_rows"))
+    return ready.join(counts, "batch").where((F.col("source_rows") > 0) & (F.col("target_rows") == 0)) \
+        .select("batch", d.alias("day"), "source_rows", "target_rows")

@@ -216,3 +216,20 @@ def test_public_codes_match_base32(spark, sf001):
         raw = r.customer_id.to_bytes((r.customer_id.bit_length() + 7) // 8, "big")
         code = base64.b32encode(raw).decode().rstrip("=").replace("O", "8").replace("I", "9")
         assert r.public_code == code and r.round_trip
+
+
+def test_pending_loads_flags_late_feeds(spark, tmp_path):
+    import datetime as dt
+    utc = dt.timezone.utc
+    # made-up feed rows: 'games' delivered its 09-30 events only after the nightly load
+    rows = [(1, "A", "click", None, "main", None, dt.datetime(2026, 9, 30, 10, tzinfo=utc), dt.date(2026, 9, 30),
+             dt.datetime(2026, 9, 30, 11, tzinfo=utc), None, None),
+            (2, "B", "open", None, "games", None, dt.datetime(2026, 9, 30, 12, tzinfo=utc), dt.date(2026, 9, 30),
+             dt.datetime(2026, 10, 1, 3, tzinfo=utc), None, None),
+            (3, "B", "open", None, "games", None, dt.datetime(2026, 9, 29, 12, tzinfo=utc), dt.date(2026, 9, 29),
+             dt.datetime(2026, 9, 29, 13, tzinfo=utc), None, None)]
+    schema = ("event_id BIGINT, member_token STRING, event_type STRING, event_status STRING, sub_code STRING, "
+              "campaign_token STRING, event_ts TIMESTAMP, event_date DATE, ingest_ts TIMESTAMP, amount DOUBLE, props STRING")
+    spark.createDataFrame(rows, schema).write.parquet(str(tmp_path / "member_activity.parquet"))
+    out = [tuple(r) for r in members.pending_loads(spark, str(tmp_path)).collect()]
+    assert out == [("games", dt.date(2026, 9, 30), 1, 0)]
