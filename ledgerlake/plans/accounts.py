@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from ledgerlake.functions.columns import ts_lit, utc_date
 from ledgerlake.operators import history, merge
 from ledgerlake.operators.dedupe import deduplicate, pick_per_key
+from ledgerlake.operators.quality import raise_on_failure
 from ledgerlake.operators.ranking import distribution_ranks, stable_row_ids
 from ledgerlake.operators.sequences import adjacent_pairs
 from ledgerlake.sinks.versioned import VersionedTable
@@ -117,17 +118,20 @@ def live_account_count(feed: DataFrame) -> DataFrame:
 
 
 def reconcile_live_accounts(spark: SparkSession, base: str, applied: DataFrame | None = None,
-                            as_of: str = "2026-10-01T00:00:00Z") -> DataFrame:
+                            as_of: str = "2026-10-01T00:00:00Z", raise_on_fail: bool = True) -> DataFrame:
     """Check that the applied table holds as many keys as the feed has live
-    accounts.  ``applied`` defaults to the state rebuilt at ``as_of``."""
+    accounts.  ``applied`` defaults to the state rebuilt at ``as_of``.
+    Raises ``CheckFailed`` when the counts differ (unless
+    ``raise_on_fail`` is false)."""
     feed = change_feed(spark, base)
     if applied is None:
         applied = history.state_as_of(feed, KEY, TS, SEQ, ts_lit(as_of), FLAG)
     observed = applied.agg(F.count(F.lit(1)).alias("o"))
     expected = live_account_count(feed)
     j = observed.crossJoin(expected)
-    return j.select(F.lit("live_account_count").alias("check"), F.col("o").cast("bigint").alias("observed"),
-                    F.col("n").cast("bigint").alias("expected"), (F.col("o") != F.col("n")).alias("failed"))
+    result = j.select(F.lit("live_account_count").alias("check"), F.col("o").cast("bigint").alias("observed"),
+                      F.col("n").cast("bigint").alias("expected"), (F.col("o") != F.col("n")).alias("failed"))
+    return raise_on_failure(result) if raise_on_fail else result
 
 
 def check_seq_follows_time(spark: SparkSession, base: str, bucket: int = 100_000) -> DataFrame:

@@ -233,3 +233,13 @@ def test_pending_loads_flags_late_feeds(spark, tmp_path):
     spark.createDataFrame(rows, schema).write.parquet(str(tmp_path / "member_activity.parquet"))
     out = [tuple(r) for r in members.pending_loads(spark, str(tmp_path)).collect()]
     assert out == [("games", dt.date(2026, 9, 30), 1, 0)]
+
+
+def test_reconcile_raises_on_mismatch(spark, sf001):
+    import pytest
+    from ledgerlake.operators.quality import CheckFailed
+    feed = spark.read.parquet(f"{sf001}/account_changes.parquet")
+    short = feed.select("account_id").distinct().limit(3)
+    with pytest.raises(CheckFailed):
+        accounts.reconcile_live_accounts(spark, sf001, applied=short)
+    assert accounts.reconcile_live_accounts(spark, sf001, applied=short, raise_on_fail=False).collect()[0].failed
