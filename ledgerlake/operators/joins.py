@@ -122,3 +122,12 @@ def parents_in_box(parents: DataFrame, points: str, lat_lo: float, lat_hi: float
         return p[lat].between(lat_lo, lat_hi) & p[lon].between(lon_lo, lon_hi)
     return parents.where(F.coalesce(F.exists(points, inside), F.lit(False))) \
                   .withColumn("points_inside", F.size(F.filter(points, inside)))
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
+    """``df`` marked for broadcast when a count proves it has at most
+    ``max_rows`` rows; otherwise unchanged, so the join shuffles (and
+    adaptive execution can split skewed keys).  Meant for dimension and
+    rule tables whose size does not grow with the facts; the count is one
+    small job."""
+    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df

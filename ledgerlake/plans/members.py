@@ -18,7 +18,7 @@ from ledgerlake.functions.codec import decode_public_code, encode_public_code
 from ledgerlake.functions.columns import date_lit, norm_token, ts_lit, utc_date, whole_token
 from ledgerlake.operators import merge as mg
 from ledgerlake.operators.dedupe import pick_per_key
-from ledgerlake.operators.joins import asof_best
+from ledgerlake.operators.joins import asof_best, broadcast_if_small
 from ledgerlake.operators.quality import CheckFailed, rule_counts
 from ledgerlake.operators.sampling import hash_sample, random_sample
 from ledgerlake.operators.sequences import adjacent_pairs, day_islands
@@ -209,10 +209,12 @@ def score_events(events: DataFrame, scores: DataFrame, bands: DataFrame) -> Data
                      ["priority", "effective_ts", "score_id"], ["score_type_id", "score"], "best")
     b = best.select(*events.columns, F.col("best.score_id").alias("score_id"),
                     F.col("best.score_type_id").alias("score_type_id"), F.col("best.score").alias("score"))
-    cond = ((b["score_type_id"] == bands["score_type_id"]) & (bands["valid_from"] <= b["event_ts"])
-            & (bands["valid_to"].isNull() | (b["event_ts"] < bands["valid_to"]))
-            & (b["score"] >= bands["score_min"]) & (b["score"] <= bands["score_max"]))
-    j = b.join(bands.select("score_type_id", "valid_from", "valid_to", "score_min", "score_max", "band_code"), cond, "left")
+    band_rows = broadcast_if_small(bands.select("score_type_id", "valid_from", "valid_to", "score_min", "score_max",
+                                                "band_code"))
+    cond = ((b["score_type_id"] == band_rows["score_type_id"]) & (band_rows["valid_from"] <= b["event_ts"])
+            & (band_rows["valid_to"].isNull() | (b["event_ts"] < band_rows["valid_to"]))
+            & (b["score"] >= band_rows["score_min"]) & (b["score"] <= band_rows["score_max"]))
+    j = b.join(band_rows, cond, "left")
     return j.select(*events.columns, "score_id", b["score_type_id"], "score", "band_code",
                     F.when(F.col("score_id").isNotNull(), 1).otherwise(0).alias("score_status"))
 

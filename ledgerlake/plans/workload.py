@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from ledgerlake.functions.columns import (GIB, TIB, cost_from_bytes, date_lit, ms_between, strip_decorator,
                                           ts_lit, utc_date, utc_hour, utc_hour_start)
 from ledgerlake.operators.dedupe import pick_per_key
+from ledgerlake.operators.joins import broadcast_if_small
 from ledgerlake.operators.ranking import stable_row_ids
 from ledgerlake.operators.sampling import sample_n
 from ledgerlake.operators.sequences import capacity_batches as pack_batches
@@ -141,7 +142,9 @@ def _capacity_changes(spark: SparkSession, base: str) -> DataFrame:
     c = read_table(spark, base, "reservation_changes").distinct()
     cap = F.when((F.col("action") == "DELETE") | F.col("slot_capacity").isNull(), F.lit(0)) \
            .otherwise(F.col("slot_capacity")).cast("bigint")
-    return c.select(F.col("reservation_name"), F.col("change_timestamp"), cap.alias("capacity"))
+    # capacity history is small and does not grow with the job log: broadcast
+    # it (size checked) so jobs of one busy reservation never meet in one task
+    return broadcast_if_small(c.select(F.col("reservation_name"), F.col("change_timestamp"), cap.alias("capacity")))
 
 
 def capacity_at(instants: DataFrame, changes: DataFrame, res_col: str, ts_col: str) -> DataFrame:
