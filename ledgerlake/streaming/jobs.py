@@ -49,41 +49,43 @@ KEY, TS, SEQ, FLAG = "account_id", "recordstamp", "change_seq", "operation_flag"
 LIVE = ["account_id", "recordstamp", "change_seq", "balance", "status", "account_name", "region_code"]
 
 
-def apply_change_batch(state: DataFrame | None, batch: DataFrame) -> DataFrame:
-    """Next per-account state: the newest change by (stamp, sequence) over
-    the stored state and the batch.  Deletes stay as tombstones, so an older
-    late change never revives or overwrites a newer one; the result does not
-    depend on how the feed is cut into batches."""
+def latest_changes(rows: DataFrame) -> DataFrame:
+    """Newest change per account by (stamp, sequence).  Deletes are kept
+    as tombstones, so an older late change never revives or overwrites a
+    newer one, and the result does not depend on how the feed is cut."""
     cols = [KEY, TS, SEQ, FLAG, "balance", "status", "account_name", "region_code"]
-    rows = batch.select(*cols)
-    if state is not None:
-        rows = state.select(*cols).unionByName(rows)
-    return pick_per_key(rows, [KEY], [TS, SEQ])
+    return pick_per_key(rows.select(*cols), [KEY], [TS, SEQ])
+
+
+def account_state(spark: SparkSession, deltas: str) -> DataFrame:
+    """Live accounts from the per-batch deltas: one latest-per-key aggregate
+    over all of them, tombstones dropped at the end."""
+    return latest_changes(spark.read.parquet(deltas)).where(
+        F.coalesce(F.col(FLAG), F.lit("I")) != "D").select(*LIVE)
 
 
 def stream_account_cdc(spark: SparkSession, base: str, root: str | None = None,
                        source: DataFrame | None = None) -> DataFrame:
     """Keep the accounts table current from the change feed read as a
-    stream; survives restarts through the checkpoint and batch-numbered
-    state versions."""
+    stream; survives restarts through the checkpoint.
+
+    Each micro-batch reduces its rows to the newest change per account and
+    writes them under ``batch_id=<n>`` (overwritten on replay, so a batch
+    is applied once).  Work per batch is proportional to the batch, not to
+    the table; the current table is the newest change per account over all
+    deltas (``account_state``), a partial aggregate on the executors."""
     root = root or work_dir(spark, "stream_account_cdc")
-    table = VersionedTable(spark, f"{root}/state")
+    deltas = f"{root}/deltas"
     stream = source if source is not None else stream_table(spark, base, "account_changes")
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        version = batch_id + 1
-        if exists(spark, f"{table.path(version)}/_SUCCESS"):
-            return  # replay of a committed batch
-        prev = [v for v in table.versions() if v < version]
-        state = spark.read.parquet(table.path(prev[-1])) if prev else None
-        nxt = apply_change_batch(state, batch.distinct())
-        nxt.write.mode("overwrite").parquet(table.path(version))
+        (latest_changes(batch.distinct()).withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
+             .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(deltas))
 
     run_available(stream.writeStream.foreachBatch(each_batch), f"{root}/checkpoint")
-    current = table.current()
-    if current is None:
+    if not exists(spark, deltas):
         return spark.createDataFrame([], stream.select(*LIVE).schema)
-    return current.where(F.coalesce(F.col(FLAG), F.lit("I")) != "D").select(*LIVE)
+    return account_state(spark, deltas)
 
 
 def stream_dedupe_changes(spark: SparkSession, base: str, root: str | None = None, delay_days: int = 4,
