@@ -243,3 +243,32 @@ def test_reconcile_raises_on_mismatch(spark, sf001):
     with pytest.raises(CheckFailed):
         accounts.reconcile_live_accounts(spark, sf001, applied=short)
     assert accounts.reconcile_live_accounts(spark, sf001, applied=short, raise_on_fail=False).collect()[0].failed
+
+
+def test_word_vectors_place_cooccurring_words_closer(spark):
+    import random as rnd
+    from pyspark.ml.functions import vector_to_array
+    from ledgerlake.plans.text import learn_word_vectors
+    r = rnd.Random(1)
+    # made-up corpus: each sentence pairs one of five fixed word couples with filler words
+    couples = [("amber", "birch"), ("cobalt", "dune"), ("ember", "fjord"), ("garnet", "heath"), ("indigo", "juniper")]
+    filler = [f"w{i}" for i in range(40)]
+    rows = []
+    for _ in range(600):
+        a, b = couples[r.randrange(5)]
+        words = r.sample(filler, 6)
+        words.insert(3, a)
+        words.insert(4, b)
+        rows.append((words,))
+    vecs = {x.term: x.v for x in learn_word_vectors(spark.createDataFrame(rows, "tokens ARRAY<STRING>"), dim=20,
+                                                    window=2, min_count=5, seed=3)
+            .select("term", vector_to_array("vector").alias("v")).collect()}
+
+    def cos(a, b):
+        va, vb = vecs[a], vecs[b]
+        num = sum(x * y for x, y in zip(va, vb))
+        return num / (math.sqrt(sum(x * x for x in va)) * math.sqrt(sum(y * y for y in vb)))
+
+    paired = sum(cos(a, b) for a, b in couples) / len(couples)
+    randoms = [(a, f) for a, _ in couples for f in filler[:5]]
+    assert paired > sum(cos(a, b) for a, b in randoms) / len(randoms)
