@@ -17,7 +17,7 @@ __all__ = [
     "ts_lit", "date_lit", "utc_date", "utc_day_range", "utc_hour", "utc_hour_start",
     "week_start_monday", "epoch_ms", "ms_between", "norm_token", "lower_trim",
     "blank_to_null", "cost_from_bytes", "strip_decorator", "portable_hash",
-    "whole_token", "last_segment", "any_date_between", "TIB", "GIB",
+    "whole_token", "last_segment", "any_date_between", "local_hour", "TIB", "GIB",
 ]
 
 TIB = float(2 ** 40)
@@ -149,3 +149,16 @@ def any_date_between(dates: Column | str, lo: Column, hi: Column) -> Column:
     otherwise, also for NULL or empty arrays (never NULL)."""
     d = F.col(dates) if isinstance(dates, str) else dates
     return F.coalesce(F.exists(d, lambda x: x.between(lo, hi)), F.lit(False))
+
+
+def local_hour(ts: Column | str, tz: str) -> Column:
+    """Hour of day of an instant on the wall clock of zone ``tz``.
+
+    The UTC wall time is rebuilt from epoch arithmetic and then converted,
+    so the result does not depend on the session time zone."""
+    ts = F.col(ts) if isinstance(ts, str) else ts
+    d = utc_date(ts)
+    secs = F.pmod(F.unix_seconds(ts), F.lit(86400))
+    utc_wall = F.make_timestamp_ntz(F.year(d), F.month(d), F.dayofmonth(d), F.floor(secs / 3600).cast("int"),
+                                    F.floor(F.pmod(secs, F.lit(3600)) / 60).cast("int"), F.pmod(secs, F.lit(60)))
+    return F.hour(F.convert_timezone(F.lit("UTC"), F.lit(tz), utc_wall)).cast("int")

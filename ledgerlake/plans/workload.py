@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.columns import (GIB, TIB, cost_from_bytes, date_lit, ms_between, strip_decorator,
-                                          ts_lit, utc_date, utc_hour, utc_hour_start)
+                                          local_hour, ts_lit, utc_date, utc_hour, utc_hour_start)
 from ledgerlake.operators.dedupe import pick_per_key
 from ledgerlake.operators.joins import broadcast_if_small
 from ledgerlake.operators.ranking import stable_row_ids
@@ -199,7 +199,7 @@ def stage_waits_by_hour(spark: SparkSession, base: str, min_job_slot_ms: int = 1
                         min_stage_slot_ms: int = 10_000, tz: str = "America/New_York") -> DataFrame:
     """Mean wait of large stages of large jobs per local hour of creation."""
     j = jobs(spark, base, F.col("total_slot_ms") >= min_job_slot_ms)
-    s = j.select(F.hour(F.from_utc_timestamp("creation_time", tz)).alias("hour_local"),
+    s = j.select(local_hour("creation_time", tz).alias("hour_local"),
                  F.inline("stages")).where(F.col("slot_ms") >= min_stage_slot_ms)
     return s.groupBy("hour_local").agg(F.count(F.lit(1)).alias("stages"),
                                        F.avg("wait_ms_avg").alias("mean_wait_ms"),

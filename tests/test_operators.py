@@ -375,3 +375,16 @@ def test_with_neighbor_matches_lag_and_lead(spark):
     prev = {r.id: r.prev_id for r in with_neighbor(df, "k", "d", ["t", "id"], ["id"], "previous").collect()}
     nxt = {r.id: r.next_id for r in with_neighbor(df, "k", "d", ["t", "id"], ["id"], "next").collect()}
     assert {i: (prev[i], nxt[i]) for i in prev} == exp
+
+
+def test_local_hour_ignores_session_zone(spark):
+    from ledgerlake.functions.columns import local_hour, utc_date
+    df = spark.createDataFrame([(dt.datetime(2026, 9, 1, 3, 30, tzinfo=dt.timezone.utc),),
+                                (dt.datetime(2026, 12, 1, 3, 30, tzinfo=dt.timezone.utc),)], "t TIMESTAMP")
+    before = [tuple(r) for r in df.select(local_hour("t", "America/New_York"), utc_date("t")).collect()]
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+    try:
+        after = [tuple(r) for r in df.select(local_hour("t", "America/New_York"), utc_date("t")).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert before == after == [(23, dt.date(2026, 9, 1)), (22, dt.date(2026, 12, 1))]
