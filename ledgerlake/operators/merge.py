@@ -131,11 +131,11 @@ def merge_changed(base: DataFrame, current: DataFrame, keys: Sequence[str],
     return changes.select(*base.columns, "action").unionByName(untouched)
 
 
-def append_history(history: DataFrame | None, base: DataFrame, current: DataFrame,
-                   keys: Sequence[str], tracked: Sequence[str], recorded_on: Column,
-                   stamp_col: str = "recorded_on") -> DataFrame:
+def append_history(base: DataFrame, current: DataFrame, keys: Sequence[str], tracked: Sequence[str],
+                   recorded_on: Column, stamp_col: str = "recorded_on") -> DataFrame:
     """Rows to append to a type-4 history table: the change set of
-    ``current`` against ``base``, stamped with ``recorded_on``."""
+    ``current`` against ``base`` (taken before any merge), stamped with
+    ``recorded_on``.  Appending them never rewrites earlier history rows."""
     changes = change_set(base, current, keys, tracked).drop("action")
     return changes.withColumn(stamp_col, recorded_on)
 

@@ -314,7 +314,7 @@ def score_history_append(spark: SparkSession, base: str, base_at: str = "2026-09
     path = work_dir(spark, "score_history_append")
     b.withColumn("recorded_on", utc_date(ts_lit(base_at))).write.mode("errorifexists").parquet(path)
     # the change set is read from the snapshots, never from the history being appended to
-    mg.append_history(None, b, c, SCORE_KEYS, ["score"], F.date_sub(utc_date(ts_lit(current_at)), 0)) \
+    mg.append_history(b, c, SCORE_KEYS, ["score"], utc_date(ts_lit(current_at))) \
         .write.mode("append").parquet(path)
     return spark.read.parquet(path).select(*SCORE_KEYS, "score", "effective_ts", "score_id", "recorded_on")
 
