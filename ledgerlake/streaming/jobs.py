@@ -19,7 +19,7 @@ from ledgerlake.functions.columns import TIB
 from ledgerlake.operators.dedupe import pick_per_key
 from ledgerlake.session import work_dir
 from ledgerlake.sinks.files import ISO_MICROS
-from ledgerlake.sinks.versioned import VersionedTable, exists
+from ledgerlake.sinks.versioned import VersionedTable, exists, list_dirs
 from ledgerlake.sources.files import CORRUPT
 from ledgerlake.sources.tables import table_path
 
@@ -57,11 +57,43 @@ def latest_changes(rows: DataFrame) -> DataFrame:
     return pick_per_key(rows.select(*cols), [KEY], [TS, SEQ])
 
 
-def account_state(spark: SparkSession, deltas: str) -> DataFrame:
-    """Live accounts from the per-batch deltas: one latest-per-key aggregate
-    over all of them, tombstones dropped at the end."""
-    return latest_changes(spark.read.parquet(deltas)).where(
-        F.coalesce(F.col(FLAG), F.lit("I")) != "D").select(*LIVE)
+def _snapshots(spark: SparkSession, root: str) -> list[int]:
+    out = []
+    for name in list_dirs(spark, f"{root}/snapshots"):
+        if name.startswith("upto=") and exists(spark, f"{root}/snapshots/{name}/_SUCCESS"):
+            out.append(int(name.split("=", 1)[1]))
+    return sorted(out)
+
+
+def account_state(spark: SparkSession, root: str) -> DataFrame:
+    """Live accounts: the newest change per account over the latest
+    compacted snapshot plus the deltas of later batches (partition pruning
+    skips the compacted ones), tombstones dropped at the end."""
+    deltas = f"{root}/deltas"
+    snaps = _snapshots(spark, root)
+    rows = spark.read.parquet(deltas)
+    if snaps:
+        rows = rows.where(F.col("batch_id") > snaps[-1]).drop("batch_id").unionByName(
+            spark.read.parquet(f"{root}/snapshots/upto={snaps[-1]}"))
+    return latest_changes(rows).where(F.coalesce(F.col(FLAG), F.lit("I")) != "D").select(*LIVE)
+
+
+def compact_account_state(spark: SparkSession, root: str) -> int | None:
+    """Fold the previous snapshot and all deltas up to the newest batch into
+    a new snapshot ``snapshots/upto=<batch>`` (tombstones kept), so later
+    reads scan one snapshot plus few deltas.  Returns the batch folded up to."""
+    deltas = f"{root}/deltas"
+    batches = [int(n.split("=", 1)[1]) for n in list_dirs(spark, deltas) if n.startswith("batch_id=")]
+    if not batches:
+        return None
+    upto = max(batches)
+    snaps = _snapshots(spark, root)
+    rows = spark.read.parquet(deltas).where(F.col("batch_id") <= upto)
+    if snaps:
+        rows = rows.where(F.col("batch_id") > snaps[-1]).drop("batch_id").unionByName(
+            spark.read.parquet(f"{root}/snapshots/upto={snaps[-1]}"))
+    latest_changes(rows).write.mode("errorifexists").parquet(f"{root}/snapshots/upto={upto}")
+    return upto
 
 
 def stream_account_cdc(spark: SparkSession, base: str, root: str | None = None,
@@ -72,8 +104,9 @@ def stream_account_cdc(spark: SparkSession, base: str, root: str | None = None,
     Each micro-batch reduces its rows to the newest change per account and
     writes them under ``batch_id=<n>`` (overwritten on replay, so a batch
     is applied once).  Work per batch is proportional to the batch, not to
-    the table; the current table is the newest change per account over all
-    deltas (``account_state``), a partial aggregate on the executors."""
+    the table; the current table is the newest change per account over the
+    deltas (``account_state``), a partial aggregate on the executors, and
+    ``compact_account_state`` folds old deltas into a snapshot."""
     root = root or work_dir(spark, "stream_account_cdc")
     deltas = f"{root}/deltas"
     stream = source if source is not None else stream_table(spark, base, "account_changes")
@@ -85,7 +118,7 @@ def stream_account_cdc(spark: SparkSession, base: str, root: str | None = None,
     run_available(stream.writeStream.foreachBatch(each_batch), f"{root}/checkpoint")
     if not exists(spark, deltas):
         return spark.createDataFrame([], stream.select(*LIVE).schema)
-    return account_state(spark, deltas)
+    return account_state(spark, root)
 
 
 def stream_dedupe_changes(spark: SparkSession, base: str, root: str | None = None, delay_days: int = 4,

@@ -31,6 +31,9 @@ def test_stream_cdc_split_and_restart(spark, sf001):
     land(spark, early, landing, 3)
     first = S.stream_account_cdc(spark, sf001, root=f"{root}/job", source=stream_of(spark, landing, feed.schema))
     assert first.count() > 0
+    # fold the first run's deltas into a snapshot; later batches read on top of it
+    assert S.compact_account_state(spark, f"{root}/job") is not None
+    assert sorted(S.account_state(spark, f"{root}/job").collect()) == sorted(first.collect())
     land(spark, late, landing + "_b", 4)
     # restart: same checkpoint, more files landed in the watched folder
     for f in os.listdir(landing + "_b"):
