@@ -272,3 +272,9 @@ def test_word_vectors_place_cooccurring_words_closer(spark):
     paired = sum(cos(a, b) for a, b in couples) / len(couples)
     randoms = [(a, f) for a, _ in couples for f in filler[:5]]
     assert paired > sum(cos(a, b) for a, b in randoms) / len(randoms)
+
+
+def test_text_jobs_survive_odd_rows(spark, odd):
+    assert text.word_embeddings(spark, odd).count() > 0
+    assert text.detect_language(spark, odd).count() == spark.read.parquet(f"{odd}/documents.parquet").count()
+    assert text.augment_corpus(spark, odd).count() > 0
