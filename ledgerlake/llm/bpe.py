@@ -23,6 +23,16 @@ REMEMBERED = 400_000
 NEVER = np.int64(1 << 40)
 
 
+def _letters() -> list[str]:
+    """How JSON vocabularies write each byte: printing ones as themselves, the others as the characters from U+0100 on."""
+    printing = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    other = iter(range(256, 512))
+    return [chr(b) if b in printing else chr(next(other)) for b in range(256)]
+
+
+LETTERS = _letters()
+
+
 class Pairs:
     """Which two adjacent tokens merge, at which rank, into which token."""
 
@@ -56,11 +66,7 @@ def read_merges(path: str) -> tuple[Pairs, np.ndarray, list[str]]:
         whole = json.load(file)
     vocabulary, merges = whole["model"]["vocab"], [m if isinstance(m, list) else m.split(" ") for m in whole["model"]["merges"]]
     left, right, merged = np.array([(vocabulary[a], vocabulary[b], vocabulary[a + b]) for a, b in merges], np.int64).T
-    # Bytes that print stand for themselves; the others take the characters from U+0100 on, in order.
-    shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
-    other = iter(range(256, 512))
-    letters = [chr(b) if b in shown else chr(next(other)) for b in range(256)]
-    return Pairs(left, right, np.arange(len(merges)), merged), np.array([vocabulary[c] for c in letters], np.int64), [t["content"] for t in whole["added_tokens"]]
+    return Pairs(left, right, np.arange(len(merges)), merged), np.array([vocabulary[c] for c in LETTERS], np.int64), [t["content"] for t in whole["added_tokens"]]
 
 
 def pieces(text: str) -> list[str]:

@@ -8,6 +8,8 @@ from __future__ import annotations
 
 import os
 import re
+import string
+import unicodedata
 import zlib
 
 import numpy as np
@@ -15,11 +17,11 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, functions as F
 
-from ledgerlake.llm import arrays
+from ledgerlake.llm import arrays, bpe
 
 OPEN = 512
 #: Distinct words that a Python worker remembers; when full it starts afresh.
-REMEMBERED = 400_000
+REMEMBERED = 800_000
 #: The characters at which a text may be cut before the tokenizer, which drops them, sees it.
 BLANK = re.compile("[ \n]+")
 
@@ -56,6 +58,33 @@ class BestFit:
         return sequence, self.capacity - free
 
 
+class Words:
+    """Token ids, as bytes, of words cut out at blanks.
+
+    Words of letters, with a punctuation mark at most, go to the vocabulary's merges alone; the whole tokenizer would
+    give them the same ids at several times the cost.  It encodes everything else."""
+
+    def __init__(self, definition: str):
+        from tokenizers import Tokenizer
+        self.whole = Tokenizer.from_str(definition)
+        self.merges = self.whole.model
+        self.marks = {"": b""} | {mark: self._full(mark) for mark in string.punctuation}
+
+    def _full(self, text: str) -> bytes:
+        return np.array(self.whole.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+
+    def ids(self, word: str) -> bytes:
+        body, mark = (word[:-1], word[-1]) if word and word[-1] in self.marks else (word, "")
+        if body.isascii():
+            lower = body.lower()
+        else:
+            lower = "".join(map(str.lower, unicodedata.normalize("NFC", body)))
+        if not lower.isalpha() or not body.isalpha():
+            return self._full(word)
+        shown = lower if lower.isascii() else "".join(map(bpe.LETTERS.__getitem__, lower.encode()))
+        return np.array([token.id for token in self.merges.tokenize(shown)], "<u4").tobytes() + self.marks[mark]
+
+
 def token_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int) -> DataFrame:
     """(doc_id, piece, start, length, ids_crc32): each document's ids and an end id, cut after every ``capacity`` ids."""
     with open(tokenizer, encoding="utf-8") as file:
@@ -63,16 +92,13 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int) ->
     end = np.array([end_id], "<u4").tobytes()
 
     def run(batches):
-        from tokenizers import Tokenizer
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        encoder, cache = Tokenizer.from_str(definition), {}
+        words, cache = Words(definition), {}
         for batch in batches:
             for part in arrays.slices(batch, "text"):
                 texts = [BLANK.sub(" ", text or "").split(" ") for text in part.column("text").to_pylist()]
                 if len(cache) > REMEMBERED:
                     cache.clear()
-                new = list(set().union(*texts) - cache.keys())
-                cache.update(zip(new, (np.array(e.ids, "<u4").tobytes() for e in encoder.encode_batch_fast(new, add_special_tokens=False))))
+                cache.update((word, words.ids(word)) for word in set().union(*texts) - cache.keys())
                 rows = []
                 for doc_id, text in zip(part.column("doc_id").to_pylist(), texts):
                     ids = b"".join(map(cache.__getitem__, text)) + end
