@@ -123,3 +123,23 @@ def resolve(sets: DataFrame, alike: Callable[[list[bytes], np.ndarray], Callable
             yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(ids[label])], ["a", "b"])
 
     return sets.repartition("cluster", "part").sortWithinPartitions("cluster", "part").mapInArrow(walk, "a long, b long").where("a <> b")
+
+
+class Sieve:
+    """A bitmap of fixed size that lets through every id it was built from, and few others.
+
+    It goes to all tasks, whatever the size of the data, and spares a shuffle of the texts that a join would drop."""
+
+    BITS = 1 << 25
+
+    def __init__(self, ids: DataFrame, column: str):
+        place = F.pmod(F.col(column), F.lit(self.BITS)) + 1
+        rows = ids.select(place.alias("x")).groupBy(F.bitmap_bucket_number("x").alias("k")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("x")).alias("bits")).where("k is not null").collect()
+        bits = np.zeros((self.BITS // 32768, 4096), np.uint8)
+        for row in rows:
+            bits[row.k - 1] = np.frombuffer(row.bits, np.uint8)
+        self.bits = ids.sparkSession.sparkContext.broadcast(bits.ravel())
+
+    def passes(self, ids: np.ndarray) -> np.ndarray:
+        at = ids % self.BITS
+        return (self.bits.value[at >> 3] >> (at & 7) & 1).astype(bool)
