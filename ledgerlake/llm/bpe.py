@@ -81,7 +81,7 @@ def remember(cache: dict, texts: list[list[str]], encode: Callable[[list[bytes]]
     """Put every piece of ``texts`` into ``cache``: ``encode`` gets the distinct new pre-tokens at once, ``join`` their results by piece."""
     if len(cache) > REMEMBERED:
         cache.clear()
-    new = list(set().union(*texts) - cache.keys())
+    new = [piece for piece in set().union(*texts) if piece not in cache]
     split = [SPLIT.findall(piece) for piece in new]
     words = list(set().union(*split))
     found = dict(zip(words, encode([word.encode() for word in words])))

@@ -98,7 +98,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int) ->
                 texts = [BLANK.sub(" ", text or "").split(" ") for text in part.column("text").to_pylist()]
                 if len(cache) > REMEMBERED:
                     cache.clear()
-                cache.update((word, words.ids(word)) for word in set().union(*texts) - cache.keys())
+                cache.update((word, words.ids(word)) for word in set().union(*texts) if word not in cache)
                 rows = []
                 for doc_id, text in zip(part.column("doc_id").to_pylist(), texts):
                     ids = b"".join(map(cache.__getitem__, text)) + end
