@@ -149,7 +149,8 @@ def remove_repeats(docs: DataFrame, window: int = 200) -> DataFrame:
     key = F.xxhash64(*[F.col(c).cast("string") for c in docs.columns if c in ("doc_id", "text")])
     texts = docs.select(key.alias("row"), F.col("text").cast("string").alias("text")).where(F.octet_length("text") >= window)
     found = anchor_rows(texts, window)
-    shared = found.groupBy("print").agg(F.count("*").alias("n")).where("n > 1").select("print")
+    # Stored, so that the join below has an exchange on both sides and can split a hot anchor.
+    shared = found.groupBy("print").agg(F.count("*").alias("n")).where("n > 1").select("print").checkpoint()
     found = found.join(shared, "print").checkpoint()
     contexts = found.groupBy("print", "context").agg(F.count("*").alias("n"), F.min(F.struct("row", "at", "left", "right")).alias("first"))
     kinds = contexts.groupBy("print").agg(F.count("*").alias("kinds")).where("kinds > 1").select("print", F.ceil(F.col("kinds") / BLOCK_ROWS).cast("int").alias("blocks"))
@@ -159,7 +160,7 @@ def remove_repeats(docs: DataFrame, window: int = 200) -> DataFrame:
     copies = contexts.where(f"n > 1 and first.left + first.right + {ANCHOR} >= {window}").select("print", "context", (-F.col("first.left")).cast("int").alias("begin"), (F.col("first.right") + ANCHOR).cast("int").alias("end"))
     spans = shared_spans(texts, wanted, window).union(copies).groupBy("print", "context").agg(F.min("begin").alias("begin"), F.max("end").alias("end"))
     spans = found.join(spans, ["print", "context"]).groupBy("row").agg(F.collect_set(F.struct((F.col("at") + F.col("begin")).alias("a"), (F.col("at") + F.col("end")).alias("b"))).alias("repeats"))
-    whole = docs.select(key.alias("row"), F.struct(*docs.columns).alias("doc"), F.col("text").cast("binary").alias("text")).join(spans, "row", "left").drop("row")
+    whole = docs.select(key.alias("row"), F.struct(*docs.columns).alias("doc")).join(spans, "row", "left")
 
     def strip(batches):
         for batch in batches:
@@ -177,7 +178,7 @@ def remove_repeats(docs: DataFrame, window: int = 200) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch.column("doc"), *(pa.array([row[k] for row in outputs], kind) for k, kind in enumerate(kinds))],
                                              ["doc", "n_bytes", "n_removed", "n_spans", "kept"])
 
-    return whole.select("doc", "text", "repeats").mapInArrow(strip, f"doc {whole.schema['doc'].dataType.simpleString()}, n_bytes long, n_removed long, n_spans long, kept binary")
+    return whole.select("doc", F.col("doc.text").cast("binary").alias("text"), "repeats").mapInArrow(strip, f"doc {whole.schema['doc'].dataType.simpleString()}, n_bytes long, n_removed long, n_spans long, kept binary")
 
 
 def without_repeats(docs: DataFrame, window: int = 200) -> DataFrame:
