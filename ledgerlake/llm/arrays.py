@@ -9,7 +9,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 1 << 20
+#: Small enough for the arrays made from a slice to stay in the processor's cache.
+SLICE_BYTES = 1 << 18
 WHITE = np.zeros(256, bool)
 WHITE[[9, 10, 11, 12, 13, 32]] = True
 LOWER = np.arange(256, dtype=np.uint8)
@@ -18,7 +19,7 @@ LOWER[65:91] += 32
 _BASE = 0x9E3779B97F4A7C15
 _BASE_INVERSE = pow(_BASE, -1, 1 << 64)
 _BYTE_CODES = np.random.default_rng(7).integers(1, 1 << 63, 256, dtype=np.uint64)
-_FACTORS = np.array([0xD6E8FEB86659FD93, 0xA0761D6478BD642F, 0xE7037ED1A0B428DB, 0x8EBC6AF09C88C6E3,
+FACTORS = np.array([0xD6E8FEB86659FD93, 0xA0761D6478BD642F, 0xE7037ED1A0B428DB, 0x8EBC6AF09C88C6E3,
                      0x589965CC75374CC3, 0x1D8E4E27C47D124F, 0xEB44ACCAB455D165, 0x2127599BF4325C37], np.uint64)
 _powers: dict[int, tuple[np.ndarray, np.ndarray]] = {}
 
@@ -91,31 +92,37 @@ def word_shingles(data: np.ndarray, offsets: np.ndarray, width: int) -> tuple[np
     full = np.flatnonzero(rows[width - 1:] == rows[:len(rows) - width + 1]) if len(rows) >= width else np.zeros(0, int)
     hashes = np.zeros(len(full), np.uint64)
     for k in range(width):
-        hashes += words[full + k] * _FACTORS[k]
+        hashes += words[full + k] * FACTORS[k]
     short = np.flatnonzero((counts > 0) & (counts < width))
     firsts = np.cumsum(counts)[short] - counts[short]
     rest = np.zeros(len(short), np.uint64)
     for k in range(width - 1):
         there = counts[short] > k
-        rest[there] += words[firsts[there] + k] * _FACTORS[k]
+        rest[there] += words[firsts[there] + k] * FACTORS[k]
     hashes, where = np.concatenate((hashes, rest)), np.concatenate((rows[full], short))
     order = np.argsort(where, kind="stable") if len(short) else slice(None)
     return mix(hashes[order]), where[order]
 
 
-def byte_shingles(data: np.ndarray, offsets: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of each row's runs of ``width`` characters, and their rows; a shorter row is one shingle, an empty one none.
+def byte_shingles(data: np.ndarray, begins: np.ndarray, ends: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of runs of ``width`` characters inside each range, and the ranges' numbers; a shorter range is one shingle, an empty one none.
 
-    UTF-8 continuation bytes begin no shingle, so that a run covers whole characters."""
-    heads = np.flatnonzero((data & 0xC0) != 0x80)
-    rows = np.searchsorted(offsets, heads, "right") - 1
-    last = np.concatenate((heads, [len(data)]))
-    ends = last[np.minimum(np.arange(len(heads)) + width, len(heads))]
-    whole = ends <= offsets[rows + 1]
-    first = np.concatenate(([True], rows[1:] != rows[:-1])) if len(rows) else whole
-    ends = np.minimum(ends, offsets[rows + 1])
-    take = whole | first
-    return range_hashes(data, heads[take], ends[take]), rows[take]
+    UTF-8 continuation bytes begin no shingle, so that a run covers whole characters.  Ranges are in order and don't overlap."""
+    pattern, lengths = np.full(2 * len(begins) + 1, -1), np.zeros(2 * len(begins) + 1, np.int64)
+    pattern[1::2], lengths[1::2] = np.arange(len(begins)), ends - begins
+    lengths[::2] = np.append(begins, len(data)) - np.concatenate(([0], ends))
+    own = np.repeat(pattern, lengths)
+    heads = np.flatnonzero(((data & 0xC0) != 0x80) & (own >= 0))
+    rows = own[heads]
+    stops = ends[rows]
+    if len(heads) > width:
+        whole = rows[width:] == rows[:-width]
+        stops[:-width] = np.where(whole, heads[width:], stops[:-width])
+    # The last full run of a range ends with it; shorter rests count only where they are the whole range.
+    size = np.bincount(rows, minlength=len(begins))
+    place = np.arange(len(heads)) - (np.cumsum(size) - size)[rows]
+    take = (place == 0) | (place <= size[rows] - width)
+    return range_hashes(data, heads[take], stops[take]), rows[take]
 
 
 def distinct_by_row(hashes: np.ndarray, rows: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
@@ -138,7 +145,7 @@ def bucket_minima(hashes: np.ndarray, rows: np.ndarray, count: int, buckets: int
     top = np.iinfo(np.uint64).max
     out = np.full(count * buckets, top, np.uint64)
     bucket = ((hashes >> np.uint64(32)) * np.uint64(buckets)) >> np.uint64(32)
-    np.minimum.at(out, rows * buckets + bucket.astype(np.int64), mix(hashes + np.uint64(_BASE)))
+    np.minimum.at(out, rows * buckets + bucket.astype(np.int64), hashes * np.uint64(_BASE))
     filled = out != top
     some = np.repeat(filled.reshape(count, buckets).any(axis=1), buckets)
     cells, source = np.flatnonzero(~filled & some), out.copy()
