@@ -4,6 +4,8 @@ lookups, interval and band matches, hierarchy depth."""
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -22,9 +24,12 @@ def asof_best(left: DataFrame, right: DataFrame, keys: Sequence[str], left_ts: s
     within each (key, UTC day) by a window, and across days by a running
     maximum of per-day maxima.  A key with a large share of the rows is
     therefore split by day rather than sorted in one task.  Right rows sort
-    before left rows at equal instants, so equal stamps qualify.
+    before left rows at equal instants, so equal stamps qualify.  Rows with
+    a NULL key match nothing and stay out of the windows.
     """
     keys = list(keys)
+    known = reduce(and_, (F.col(k).isNotNull() for k in keys))
+    unknown, left, right = left.where(~known), left.where(known), right.where(known)
     fields = [F.col(c) for c in list(rank_fields) + [p for p in payload if p not in rank_fields]]
     lcols = left.columns
     r = right.select(*keys, F.col(right_ts).alias("__ts"), F.lit(0).alias("__kind"),
@@ -44,7 +49,8 @@ def asof_best(left: DataFrame, right: DataFrame, keys: Sequence[str], left_ts: s
     cal = cal.withColumn("__carry", F.max("__dmax").over(wc)).select(*keys, "__day", "__carry")
     j = running.join(cal, [*keys, "__day"], "left")
     best = F.greatest(F.col("__run"), F.col("__carry"))
-    return j.select(*[F.col(f"__row.{c}").alias(c) for c in lcols], best.alias(out))
+    found = j.select(*[F.col(f"__row.{c}").alias(c) for c in lcols], best.alias(out))
+    return found.unionByName(unknown.withColumn(out, F.lit(None).cast(found.schema[out].dataType)))
 
 
 def join_interval(facts: DataFrame, dim: DataFrame, on: Sequence[tuple[str, str]], ts: Column,
@@ -76,12 +82,14 @@ def hierarchy_levels(edges: DataFrame, node: str, parent: str, max_depth: int =
 
     Levels spread one generation per round as a join of the frontier with
     the edges; each round's result is checkpointed so lineage stays short.
-    Nodes whose parent chain never reaches a root get NULL.  Raises
-    ``HierarchyError`` when a node would be levelled twice (a cycle) or the
-    depth limit is reached with nodes still being levelled.
+    Nodes below a parent that is no node itself get NULL.  Raises
+    ``HierarchyError`` on a cycle, whether a root leads to it or not, and
+    when the depth limit is reached with nodes still being levelled.
     """
     e = edges.select(F.col(node).alias("n"), F.col(parent).alias("p"))
-    frontier = e.where(F.col("p").isNull()).select("n", F.lit(1).alias("level"))
+    orphans = e.where(F.col("p").isNotNull()).join(e.select(F.col("n").alias("p")), "p", "left_anti")
+    frontier = e.where(F.col("p").isNull()).select("n", F.lit(1).alias("level")).unionByName(
+        orphans.select("n", F.lit(None).cast("int").alias("level")))
     done = frontier
     depth = 1
     while True:
@@ -97,6 +105,8 @@ def hierarchy_levels(edges: DataFrame, node: str, parent: str, max_depth: int =
             raise HierarchyError("cycle: a node was reached twice")
         done = done.unionByName(nxt).checkpoint()
         frontier = nxt
+    if not e.join(done, "n", "left_anti").isEmpty():
+        raise HierarchyError("cycle: some nodes lead neither to a root nor to a missing parent")
     return e.join(done, "n", "left").select(F.col("n").alias(node), F.col("p").alias(parent), "level")
 
 
@@ -122,12 +132,3 @@ def parents_in_box(parents: DataFrame, points: str, lat_lo: float, lat_hi: float
         return p[lat].between(lat_lo, lat_hi) & p[lon].between(lon_lo, lon_hi)
     return parents.where(F.coalesce(F.exists(points, inside), F.lit(False))) \
                   .withColumn("points_inside", F.size(F.filter(points, inside)))
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
-    """``df`` marked for broadcast when a count proves it has at most
-    ``max_rows`` rows; otherwise unchanged, so the join shuffles (and
-    adaptive execution can split skewed keys).  Meant for dimension and
-    rule tables whose size does not grow with the facts; the count is one
-    small job."""
-    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df

@@ -1,8 +1,8 @@
 """Global numbering and distribution ranks without a single-partition window.
 
 ``stable_row_ids`` range-partitions the rows on the ordering columns, sorts
-each partition, numbers rows inside it, and adds the row counts of all
-earlier partitions.  The offset table has one row per partition, so it is
+and stores each partition, numbers the stored rows, and adds the row counts
+of all earlier partitions.  The offset table has one row per partition, so it is
 small and bounded by the partition count whatever the data size; the rows
 themselves never meet in one task.
 """
@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerlake.session import checkpoint_root
+
 _LOW_BITS = (1 << 33) - 1
 
 
@@ -25,7 +27,10 @@ def stable_row_ids(df: DataFrame, order: Sequence[str], id_col: str = "row_id",
     partitioned, because they equal each row's position in the total order.
     """
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+    checkpoint_root(df.sparkSession)
+    # Range bounds are sampled anew whenever the shuffle runs, so counts and
+    # numbers must come from the same stored partitions.
+    ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order).checkpoint()
     tagged = ranged.withColumn("__mid", F.monotonically_increasing_id())
     tagged = (tagged.withColumn("__pid", F.shiftright(F.col("__mid"), 33))
               .withColumn("__pos", F.col("__mid").bitwiseAND(F.lit(_LOW_BITS))))

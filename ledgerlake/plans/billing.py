@@ -187,25 +187,14 @@ def export_billing_csv(spark: SparkSession, base: str, as_of: str = "2026-10-01"
     them back with the declared schema."""
     root = work_dir(spark, "export_billing_csv")
     path = export_delimited(billing(spark, base), root, as_of, rows_per_file=rows_per_file)
-    return read_delimited(spark, path, BILLING_SCHEMA)
+    return read_delimited(spark, path, BILLING_SCHEMA, multiline=True)
 
 
-def service_leaderboard(spark: SparkSession, base: str, month_start: str = "2026-09-01",
-                        services=PIVOT_SERVICES) -> DataFrame:
-    """Projects ranked by monthly spend inside each service, side by side:
-    row k names the k-th costliest project of every service."""
+def service_leaderboard(spark: SparkSession, base: str, month_start: str = "2026-09-01") -> DataFrame:
+    """Projects ranked by monthly spend inside each service, costliest first."""
     start = date_lit(month_start)
     b = billing(spark, base).where(utc_day_range("usage_start_time", start, F.add_months(start, 1))
                                    & F.col("project_id").isNotNull())
     spend = b.groupBy("service", "project_id").agg(F.sum("cost").alias("cost"))
-    return leaderboard(spend, "service", "project_id", "cost", services)
-
-
-def leaderboard(spend: DataFrame, category: str, label: str, value: str, categories) -> DataFrame:
-    """Labels ranked by ``value`` (descending) inside each category, one
-    column per category aligned by rank.  Rows are one per (category,
-    label) after aggregation."""
-    from ledgerlake.operators.ranking import pivot_lists
-    ranked = spend.withColumn("__key", F.struct((-F.col(value)).alias("v"), F.col(label).alias("l")))
-    wide = pivot_lists(ranked.select(category, "__key"), category, "__key", [s for s, _ in categories])
-    return wide.select(F.col("rank").cast("int"), *[F.col(f"`{s}`.l").alias(c) for s, c in categories])
+    rank = F.row_number().over(Window.partitionBy("service").orderBy(F.desc("cost"), "project_id"))
+    return spend.select("service", rank.cast("int").alias("rank"), "project_id")

@@ -173,43 +173,33 @@ def remediation_plan(spark: SparkSession, base: str, drop_before: str = "2026-09
     g = f.groupBy(*key).agg(F.array_join(F.array_sort(F.collect_list("column_name")), ",").alias("columns"),
                             F.array_join(F.array_sort(F.collect_set("category")), ",").alias("categories"))
     sfx = shard_suffix(F.col("table_name"))
-    old_shard = F.coalesce(F.to_date(sfx, "yyyyMMdd") < date_lit(drop_before), F.lit(False))
+    old_shard = F.coalesce(F.try_to_date(sfx, "yyyyMMdd") < date_lit(drop_before), F.lit(False))
     return g.select(*key, F.when(old_shard, F.lit("drop")).otherwise(F.lit("scrub")).alias("action"),
                     "columns", "categories")
 
 
-NAME_CHARS = "a-z0-9_$-"
-
-
 def query_mentions(spark: SparkSession, base: str) -> DataFrame:
     """Per inventoried 'dataset.table' name, the query jobs whose text holds
     it as a case-insensitive substring: job count, users and billed bytes.
 
-    Each '.' in a query splits the identifier run before it from the run
-    after it.  A name occurs at that dot exactly when the dataset is a
-    suffix of the left run and the table a prefix of the right run, so the
-    suffixes of the left run are joined to the names on the dataset (and the
-    first table character), then the table prefix is checked.  This keeps
-    the match exact without pairing every job with every name.
+    A name occurs at a '.' where the text before it ends with the dataset
+    and the text after it begins with the table.  Only lengths that the
+    inventory has are cut out, first those of datasets, then, where one
+    fits, those of tables, and both joins are on whole names.
     """
     names = read_table(spark, base, "table_catalog").select("dataset_id", "table_name").distinct() \
-        .withColumn("__ds", F.lower("dataset_id")).withColumn("__tb", F.lower("table_name")) \
-        .withColumn("__c", F.substring("__tb", 1, 1))
-    longest = names.agg(F.max(F.length("__ds")).alias("__maxlen"))
+        .withColumn("__ds", F.lower("dataset_id")).withColumn("__tb", F.lower("table_name"))
+    sizes = names.agg(F.sort_array(F.collect_set(F.length("__ds"))).alias("d"), F.sort_array(F.collect_set(F.length("__tb"))).alias("t")).first()
+    longest = [max(x, default=0) for x in sizes]
     q = jobs(spark, base, (F.col("job_type") == "QUERY") & F.col("query").isNotNull()) \
         .select("job_id", "user_email", "total_bytes_billed", F.lower("query").alias("__q"))
-    left = F.regexp_extract_all("__q", F.lit(f"([{NAME_CHARS}]*)\\.(?=[{NAME_CHARS}]*)"), 1)
-    right = F.regexp_extract_all("__q", F.lit(f"[{NAME_CHARS}]*\\.(?=([{NAME_CHARS}]*))"), 1)
-    dots = q.select("job_id", "user_email", "total_bytes_billed",
-                    F.explode(F.arrays_zip(left.alias("l"), right.alias("r"))).alias("__d")) \
-        .select("job_id", "user_email", "total_bytes_billed", F.col("__d.l").alias("l"), F.col("__d.r").alias("r")) \
-        .crossJoin(F.broadcast(longest))
-    sfx = dots.where(F.length("l") > 0).select(
-        "job_id", "user_email", "total_bytes_billed", "r",
-        F.explode(F.sequence(F.lit(1), F.least(F.length("l"), F.col("__maxlen")))).alias("__k"), "l")
-    sfx = sfx.select("job_id", "user_email", "total_bytes_billed", "r",
-                     F.expr("substring(l, -__k, __k)").alias("__ds"), F.substring("r", 1, 1).alias("__c"))
-    hits = sfx.join(names, ["__ds", "__c"]).where(F.col("r").startswith(F.col("__tb")))
+    after = lambda text, n: F.regexp_extract_all(text, F.lit(f"(?s)\\.(?=(.{{0,{n}}}))"), 1)
+    dots = q.select("job_id", "user_email", "total_bytes_billed", F.explode(F.arrays_zip(
+        F.reverse(after(F.reverse("__q"), longest[0])).alias("l"), after(F.col("__q"), longest[1]).alias("r"))).alias("__d"))
+    cut = lambda text, lengths: F.explode(F.array_distinct(F.transform(F.array(*map(F.lit, lengths)), lambda k: F.substring(text, F.lit(1), k))))
+    left = dots.select("job_id", "user_email", "total_bytes_billed", F.col("__d.r").alias("r"), cut(F.col("__d.l"), sizes[0] or [0]).alias("l")) \
+        .withColumn("__ds", F.reverse("l")).join(names.select("__ds").distinct(), "__ds")
+    hits = left.select("job_id", "user_email", "total_bytes_billed", "__ds", cut(F.col("r"), sizes[1] or [0]).alias("__tb")).join(names, ["__ds", "__tb"])
     hits = hits.select("dataset_id", "table_name", "job_id", "user_email", "total_bytes_billed").distinct()
     return hits.groupBy("dataset_id", "table_name").agg(
         F.count(F.lit(1)).alias("jobs"), F.count_distinct("user_email").alias("users"),

@@ -15,10 +15,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.codec import decode_public_code, encode_public_code
-from ledgerlake.functions.columns import date_lit, norm_token, ts_lit, utc_date, whole_token
+from ledgerlake.functions.columns import date_lit, norm_token, ts_lit, utc_date, utc_day_range, whole_token
 from ledgerlake.operators import merge as mg
 from ledgerlake.operators.dedupe import pick_per_key
-from ledgerlake.operators.joins import asof_best, broadcast_if_small
+from ledgerlake.operators.joins import asof_best
 from ledgerlake.operators.quality import CheckFailed, rule_counts
 from ledgerlake.operators.sampling import hash_sample, random_sample
 from ledgerlake.operators.sequences import adjacent_pairs, day_islands
@@ -163,7 +163,7 @@ def newly_engaged_members(spark: SparkSession, base: str, start: str = "2026-09-
     a = activity(spark, base)
     email = a.where(F.col("etype").isin("open", "click", "login") & F.col("event_date").between(lo, hi)) \
              .select(F.trim("member_token").alias("id"))
-    inst = read_table(spark, base, "app_installs").where(utc_date("event_ts").between(lo, hi)) \
+    inst = read_table(spark, base, "app_installs").where(utc_day_range("event_ts", lo, F.date_add(hi, 1))) \
         .select(F.trim("customer_user_id").alias("cuid")).where(F.col("cuid").isNotNull() & (F.col("cuid") != "")).distinct()
     via_alias = inst.join(alias_index(spark, base), inst["cuid"] == F.col("alias")).select(F.col("member_token").alias("id"))
     unresolved = inst.join(alias_index(spark, base), inst["cuid"] == F.col("alias"), "left_anti")
@@ -209,8 +209,7 @@ def score_events(events: DataFrame, scores: DataFrame, bands: DataFrame) -> Data
                      ["priority", "effective_ts", "score_id"], ["score_type_id", "score"], "best")
     b = best.select(*events.columns, F.col("best.score_id").alias("score_id"),
                     F.col("best.score_type_id").alias("score_type_id"), F.col("best.score").alias("score"))
-    band_rows = broadcast_if_small(bands.select("score_type_id", "valid_from", "valid_to", "score_min", "score_max",
-                                                "band_code"))
+    band_rows = bands.select("score_type_id", "valid_from", "valid_to", "score_min", "score_max", "band_code")
     cond = ((b["score_type_id"] == band_rows["score_type_id"]) & (band_rows["valid_from"] <= b["event_ts"])
             & (band_rows["valid_to"].isNull() | (b["event_ts"] < band_rows["valid_to"]))
             & (b["score"] >= band_rows["score_min"]) & (b["score"] <= band_rows["score_max"]))
@@ -536,8 +535,9 @@ def expire_old_activity(spark: SparkSession, base: str, as_of: str = "2026-10-01
     report.write.parquet(out_path)
     from datetime import date, timedelta
     limit = date.fromisoformat(as_of) - timedelta(days=days)
-    for name in list_dirs(spark, root):
-        if name.startswith("event_date=") and date.fromisoformat(name.split("=", 1)[1]) < limit:
+    for name in [d for d in list_dirs(spark, root) if d.startswith("event_date=")]:
+        day = name.removeprefix("event_date=")
+        if day != "__HIVE_DEFAULT_PARTITION__" and date.fromisoformat(day) < limit:
             delete_own(spark, f"{root}/{name}")
     return spark.read.parquet(out_path)
 
@@ -608,8 +608,11 @@ def scrub_profile_columns(spark: SparkSession, base: str) -> DataFrame:
 
 
 def mask_member_tokens(spark: SparkSession, base: str, salt: str | None = None) -> DataFrame:
-    """Keyed SHA-256 of the normalised token; equal tokens keep equal masks."""
-    salt = salt if salt is not None else os.environ.get("LEDGERLAKE_MASK_SALT", "ledgerlake")
+    """Keyed SHA-256 of the normalised token; equal tokens keep equal masks.
+
+    The secret salt comes from the argument or LEDGERLAKE_MASK_SALT; without
+    either a random one is drawn, and masks of different runs don't match."""
+    salt = salt or os.environ.get("LEDGERLAKE_MASK_SALT") or os.urandom(32).hex()
     a = read_table(spark, base, "member_activity")
     tok = F.upper(F.trim("member_token"))
     masked = F.sha2(F.concat(F.lit(salt), F.lit("\u0000"), tok), 256)

@@ -40,7 +40,8 @@ def above_nation_average(spark: SparkSession, base: str) -> DataFrame:
 
 def customers_every_month(spark: SparkSession, base: str, year: int = 1996) -> DataFrame:
     """Customers who ordered in every month of ``year`` (relational division)."""
-    o = read_table(spark, base, "orders").where(F.year("o_orderdate") == year)
+    o = read_table(spark, base, "orders").where(
+        (F.col("o_orderdate") >= F.lit(f"{year}-01-01").cast("date")) & (F.col("o_orderdate") < F.lit(f"{year + 1}-01-01").cast("date")))
     g = o.groupBy("o_custkey").agg(F.count_distinct(F.month("o_orderdate")).alias("__m"),
                                    F.count(F.lit(1)).alias(f"orders_{year}"))
     return g.where(F.col("__m") == 12).drop("__m")

@@ -1,11 +1,3 @@
 WITH s AS (SELECT service, project_id, sum(cost) AS cost FROM billing_lines
-           WHERE project_id IS NOT NULL AND (usage_start_time AT TIME ZONE 'UTC')::DATE BETWEEN DATE '2026-09-01' AND DATE '2026-09-30' GROUP BY 1, 2),
-r AS (SELECT *, row_number() OVER (PARTITION BY service ORDER BY cost DESC, project_id)::INT AS rank FROM s)
-SELECT rank,
-  max(project_id) FILTER (WHERE service = 'Warehouse') AS warehouse,
-  max(project_id) FILTER (WHERE service = 'Object Storage') AS object_storage,
-  max(project_id) FILTER (WHERE service = 'Compute') AS compute,
-  max(project_id) FILTER (WHERE service = 'Stream Processing') AS stream_processing,
-  max(project_id) FILTER (WHERE service = 'Workflow Orchestration') AS workflow_orchestration,
-  max(project_id) FILTER (WHERE service = 'Networking') AS networking
-FROM r GROUP BY rank HAVING count(*) FILTER (WHERE service IN ('Warehouse', 'Object Storage', 'Compute', 'Stream Processing', 'Workflow Orchestration', 'Networking')) > 0
+           WHERE project_id IS NOT NULL AND (usage_start_time AT TIME ZONE 'UTC')::DATE BETWEEN DATE '2026-09-01' AND DATE '2026-09-30' GROUP BY 1, 2)
+SELECT service, row_number() OVER (PARTITION BY service ORDER BY cost DESC, project_id)::INT AS rank, project_id FROM s

@@ -14,8 +14,6 @@ from pyspark.sql import functions as F
 from ledgerlake.functions.columns import (GIB, TIB, cost_from_bytes, date_lit, ms_between, strip_decorator,
                                           local_hour, ts_lit, utc_date, utc_hour, utc_hour_start)
 from ledgerlake.operators.dedupe import pick_per_key
-from ledgerlake.operators.joins import broadcast_if_small
-from ledgerlake.operators.ranking import stable_row_ids
 from ledgerlake.operators.sampling import sample_n
 from ledgerlake.operators.sequences import capacity_batches as pack_batches
 from ledgerlake.sources.tables import read_table
@@ -142,19 +140,19 @@ def _capacity_changes(spark: SparkSession, base: str) -> DataFrame:
     c = read_table(spark, base, "reservation_changes").distinct()
     cap = F.when((F.col("action") == "DELETE") | F.col("slot_capacity").isNull(), F.lit(0)) \
            .otherwise(F.col("slot_capacity")).cast("bigint")
-    # capacity history is small and does not grow with the job log: broadcast
-    # it (size checked) so jobs of one busy reservation never meet in one task
-    return broadcast_if_small(c.select(F.col("reservation_name"), F.col("change_timestamp"), cap.alias("capacity")))
+    latest = c.groupBy("reservation_name", "change_timestamp").agg(F.max(cap).alias("capacity"))
+    until = F.lead("change_timestamp").over(Window.partitionBy("reservation_name").orderBy("change_timestamp"))
+    return latest.withColumn("until", until)
 
 
 def capacity_at(instants: DataFrame, changes: DataFrame, res_col: str, ts_col: str) -> DataFrame:
     """Capacity in force at each instant: the reservation's latest change at
-    or before it (equal stamps take the greater capacity), 0 before any."""
-    j = instants.join(changes, (instants[res_col] == changes["reservation_name"])
-                      & (changes["change_timestamp"] <= instants[ts_col]), "left")
-    keys = [c for c in instants.columns]
-    g = j.groupBy(*keys).agg(F.max(F.struct("change_timestamp", "capacity")).alias("__c"))
-    return g.select(*keys, F.coalesce(F.col("__c.capacity"), F.lit(0)).cast("bigint").alias("capacity"))
+    or before it (equal stamps take the greater capacity), 0 before any.
+    Each change has an end, so an instant meets one change."""
+    at = instants[ts_col]
+    j = instants.join(changes, (instants[res_col] == changes["reservation_name"]) & (changes["change_timestamp"] <= at)
+                      & (changes["until"].isNull() | (at < changes["until"])), "left")
+    return j.select(*[instants[c] for c in instants.columns], F.coalesce("capacity", F.lit(0)).cast("bigint").alias("capacity"))
 
 
 def reservation_utilization(spark: SparkSession, base: str, start: str = "2026-09-01T00:00:00Z",
@@ -310,20 +308,18 @@ def latest_dag_runs(spark: SparkSession, base: str) -> DataFrame:
 def runtime_median(spark: SparkSession, base: str) -> DataFrame:
     """Median and mean runtime of completed jobs per job type.
 
-    The median comes from global positions (``stable_row_ids`` over
-    (job_type, runtime, job_id)) rather than collecting each type's values
-    into one task."""
-    c = completed(spark, base).select("job_type", "job_id", ms_between("start_time", "end_time").alias("rt"))
-    pos = stable_row_ids(c, ["job_type", "rt", "job_id"], "__p")
-    per = pos.groupBy("job_type").agg(F.count(F.lit(1)).alias("jobs"), F.min("__p").alias("__first"),
-                                      F.avg("rt").alias("mean_ms"))
-    j = pos.join(per, "job_type").withColumn("__i", F.col("__p") - F.col("__first"))
-    lo = F.floor((F.col("jobs") - 1) / 2)
-    hi = F.ceil((F.col("jobs") - 1) / 2)
-    mid = j.where((F.col("__i") == lo) | (F.col("__i") == hi)).groupBy("job_type").agg(
-        F.avg("rt").alias("median_ms"))
-    return per.join(mid, "job_type").select("job_type", "jobs", F.col("median_ms").cast("double"),
-                                            F.col("mean_ms").cast("double"))
+    Jobs are counted per (type, runtime) first, so the running count that
+    finds the middle passes over distinct runtimes, not over jobs."""
+    c = completed(spark, base).select("job_type", ms_between("start_time", "end_time").alias("rt"))
+    per = c.groupBy("job_type").agg(F.count(F.lit(1)).alias("jobs"), F.count("rt").alias("__n"), F.avg("rt").alias("mean_ms"))
+    counts = c.where(F.col("rt").isNotNull()).groupBy("job_type", "rt").agg(F.count(F.lit(1)).alias("__c"))
+    upto = F.sum("__c").over(Window.partitionBy("job_type").orderBy("rt"))
+    j = counts.withColumn("__upto", upto).join(per, "job_type")
+    lo, hi = F.floor((F.col("__n") - 1) / 2), F.ceil((F.col("__n") - 1) / 2)
+    holds = lambda i: F.when((F.col("__upto") > i) & (F.col("__upto") - F.col("__c") <= i), F.col("rt"))
+    mid = j.groupBy("job_type").agg(((F.max(holds(lo)) + F.max(holds(hi))) / 2.0).alias("median_ms"))
+    return per.join(mid, "job_type", "left").select("job_type", "jobs", F.col("median_ms").cast("double"),
+                                                    F.col("mean_ms").cast("double"))
 
 
 def healthy_project_share(spark: SparkSession, base: str, threshold: float = 0.75) -> DataFrame:

@@ -28,6 +28,7 @@ def export_delimited(df: DataFrame, root: str, as_of: str, sep: str = ",",
     microseconds.  Returns the dated folder."""
     path = f"{root.rstrip('/')}/{as_of}"
     (df.write.mode(mode).option("header", True).option("sep", sep).option("quoteAll", False)
+       .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).option("lineSep", "\n")
        .option("escape", '"').option("timestampFormat", ISO_MICROS)
        .option("maxRecordsPerFile", rows_per_file).csv(path))
     return path
@@ -35,10 +36,10 @@ def export_delimited(df: DataFrame, root: str, as_of: str, sep: str = ",",
 
 def write_partitioned(df: DataFrame, path: str, partition_by: Sequence[str],
                       sort_by: Sequence[str] = (), mode: str = "errorifexists") -> str:
-    """Partitioned layout: rows are shuffled by the partition columns so each
-    task writes few partitions, then sorted within partitions (clustering
+    """Partitioned layout: rows are gathered by the partition columns so each
+    task writes few partitions, large ones split over several tasks, then sorted within partitions (clustering
     that gives tight min/max statistics for data skipping)."""
-    out = df.repartition(*partition_by)
+    out = df.hint("rebalance", *partition_by)
     if sort_by:
         out = out.sortWithinPartitions(*partition_by, *sort_by)
     out.write.mode(mode).partitionBy(*partition_by).parquet(path)
@@ -48,7 +49,7 @@ def write_partitioned(df: DataFrame, path: str, partition_by: Sequence[str],
 def overwrite_partitions(df: DataFrame, path: str, partition_by: Sequence[str],
                          sort_by: Sequence[str] = ()) -> str:
     """Replace only the partitions present in ``df``; others stay as they are."""
-    out = df.repartition(*partition_by)
+    out = df.hint("rebalance", *partition_by)
     if sort_by:
         out = out.sortWithinPartitions(*partition_by, *sort_by)
     (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")

@@ -32,6 +32,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def is_dir(spark: SparkSession, path: str) -> bool:
+    fs, p, _ = _fs(spark, path)
+    return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
+
+
 def delete_own(spark: SparkSession, path: str) -> None:
     """Remove a folder this library created in the same run."""
     fs, p, _ = _fs(spark, path)

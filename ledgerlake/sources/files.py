@@ -18,7 +18,11 @@ def read_delimited(spark: SparkSession, path: str, schema: T.StructType | None =
     """Delimited files with a header, quoted fields and ISO timestamps.
     A declared schema avoids the extra inference pass over the data."""
     r = (spark.read.option("header", header).option("sep", sep).option("escape", '"')
-         .option("multiLine", multiline).option("timestampFormat", ISO_MICROS))
+         .option("multiLine", multiline).option("timestampFormat", ISO_MICROS)
+         .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+         .option("nullValue", "\0"))  # what an empty field becomes inside the parser; keeps a quoted "" apart
+    if multiline:
+        r = r.option("lineSep", "\n")  # else line ends inside fields would be unified
     if schema is not None:
         r = r.schema(schema)
     else:

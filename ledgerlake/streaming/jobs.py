@@ -19,19 +19,22 @@ from ledgerlake.functions.columns import TIB
 from ledgerlake.operators.dedupe import pick_per_key
 from ledgerlake.session import work_dir
 from ledgerlake.sinks.files import ISO_MICROS
-from ledgerlake.sinks.versioned import VersionedTable, exists, list_dirs
+from ledgerlake.sinks.versioned import VersionedTable, exists, is_dir, list_dirs
 from ledgerlake.sources.files import CORRUPT
 from ledgerlake.sources.tables import table_path
 
 
 def stream_table(spark: SparkSession, base: str, name: str, max_files: int | None = None) -> DataFrame:
-    """A table's files read as a stream, oldest file first."""
-    schema = spark.read.parquet(table_path(base, name)).schema
-    # the stream watches the table's folder and picks the table's files by name
-    r = spark.readStream.schema(schema).option("latestFirst", False).option("pathGlobFilter", f"{name}.parquet")
+    """A table's files read as a stream, oldest file first; the table is a
+    folder of part files or a single file."""
+    path = table_path(base, name)
+    r = spark.readStream.schema(spark.read.parquet(path).schema).option("latestFirst", False)
     if max_files:
         r = r.option("maxFilesPerTrigger", max_files)
-    return r.parquet(base)
+    if is_dir(spark, path):
+        return r.parquet(path)
+    # a stream watches folders: pick the one file by its name
+    return r.option("pathGlobFilter", f"{name}.parquet").parquet(base)
 
 
 def run_available(query_writer, checkpoint: str):

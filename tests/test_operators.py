@@ -82,10 +82,10 @@ def test_merge_nested_contacts(spark):
 
 
 def test_merge_changed_and_history_laws(spark):
-    base = spark.createDataFrame([(123, 1.0), (456, 2.0), (345, 3.0), (9, None)], "id INT, score DOUBLE")
-    cur = spark.createDataFrame([(123, 1.5), (456, 2.5), (345, 3.0), (676, 4.0), (9, None)], "id INT, score DOUBLE")
+    base = spark.createDataFrame([(1, 0.5), (2, 0.25), (3, 0.75), (4, None)], "id INT, score DOUBLE")
+    cur = spark.createDataFrame([(1, 0.6), (2, 0.35), (3, 0.75), (5, 0.1), (4, None)], "id INT, score DOUBLE")
     m = {r.id: r.action for r in merge.merge_changed(base, cur, ["id"], ["score"]).collect()}
-    assert m == {123: "updated", 456: "updated", 345: "unchanged", 676: "inserted", 9: "unchanged"}
+    assert m == {1: "updated", 2: "updated", 3: "unchanged", 5: "inserted", 4: "unchanged"}
     merged = merge.merge_changed(base, cur, ["id"], ["score"]).drop("action")
     again = merge.merge_changed(merged, cur, ["id"], ["score"])
     assert {r.action for r in again.collect()} == {"unchanged"}
@@ -161,11 +161,10 @@ def test_adjacent_pairs_match_lead(spark):
 
 
 def test_capacity_batches_example(spark):
-    df = spark.createDataFrame([("q", 250, 1), ("q", 170, 2), ("q", 350, 3), ("q", 400, 4), ("q", 500, 5),
-                                ("q", 200, 6)], "name STRING, weight INT, turn INT")
-    out = capacity_batches(df, "name", ["turn"], "weight", "turn", 1000).orderBy("batch_no").collect()
-    assert [r.last_item for r in out] == [3, 5, 6]
-    assert [r.weight for r in out] == [770, 900, 200]
+    df = spark.createDataFrame([("etl", 610, 1), ("etl", 390, 2), ("etl", 1, 3), ("etl", 1200, 4), ("etl", 30, 5)], "project STRING, gib INT, job INT")
+    out = capacity_batches(df, "project", ["job"], "gib", "job", 1000).orderBy("batch_no").collect()
+    assert [r.last_item for r in out] == [2, 3, 4, 5]
+    assert [r.weight for r in out] == [1000, 1, 1200, 30]
 
 
 def test_asof_best_matches_inequality_join(spark):
@@ -332,9 +331,9 @@ def test_bucketed_join_needs_no_shuffle(spark):
 
 def test_save_table_appends_by_name(spark):
     from ledgerlake.sinks.files import save_table
-    save_table(spark.createDataFrame([(10, "a")], "inventory INT, product STRING"), "produce", "overwrite")
-    save_table(spark.createDataFrame([("b", 20)], "product STRING, inventory INT"), "produce", "append")
-    assert sorted(tuple(r) for r in spark.table("produce").collect()) == [(10, "a"), (20, "b")]
+    save_table(spark.createDataFrame([(7, "eu")], "seats INT, region STRING"), "licences", "overwrite")
+    save_table(spark.createDataFrame([("us", 9)], "region STRING, seats INT"), "licences", "append")
+    assert sorted(tuple(r) for r in spark.table("licences").collect()) == [(7, "eu"), (9, "us")]
 
 
 def test_generate_rows_sql_and_vectorized(spark):
