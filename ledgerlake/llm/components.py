@@ -44,9 +44,10 @@ def components(links: DataFrame) -> DataFrame:
 def bucket_links(keys: DataFrame) -> DataFrame:
     """(a, b): every id tied to the smallest id that shares one of its ``key`` values; columns (key, id).
 
-    The minima are stored, so that the join has an exchange on both sides and can split a hot key."""
+    Few keys are shared, so their minima are the hashed side and the many keys needn't be sorted.  They are stored,
+    so that the join has an exchange on both sides and can split a hot key."""
     least = keys.groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high").drop("high").checkpoint()
-    return keys.join(least, "key").where("id <> low").select(F.col("id").alias("a"), F.col("low").alias("b")).distinct()
+    return keys.join(least.hint("shuffle_hash"), "key").where("id <> low").select(F.col("id").alias("a"), F.col("low").alias("b")).distinct()
 
 
 def spread(members: DataFrame) -> DataFrame:
