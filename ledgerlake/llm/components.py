@@ -34,7 +34,7 @@ def components(links: DataFrame) -> DataFrame:
         both = tree.union(tree.select(F.col("low").alias("node"), F.col("node").alias("low")))
         least = both.groupBy("node").agg(F.min("low").alias("hub"))
         tree = both.join(least, "node").where("low > node").select(
-            F.col("low").alias("node"), F.least("node", "hub").alias("low")).distinct()
+            F.col("low").alias("node"), F.least("node", "hub").alias("low"))
         least = tree.groupBy("node").agg(F.min("low").alias("hub"))
         tree = tree.join(least, "node").select(F.explode(F.array(F.struct(F.col("node"), F.col("hub").alias("low")),
                                                                  F.struct(F.col("low").alias("node"), F.col("hub").alias("low")))).alias("x")
