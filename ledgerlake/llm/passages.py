@@ -124,8 +124,14 @@ def shared_spans(texts: DataFrame, wanted: DataFrame, window: int) -> DataFrame:
             return pa.RecordBatch.from_arrays([pa.array(table.column(c).to_numpy()[some]) for c in ("cluster", "context")] + [pa.array((x[some] - side).astype(np.int32)) for x in (begin, end)],
                                               ["print", "context", "begin", "end"])
 
-        held, size = [], 0
+        held, size, last = [], 0, None
         for part in by_part(batches):
+            # Parts of one cluster share rows, which would count as repeats of themselves.
+            cluster = part.column("cluster")[0].as_py()
+            if held and cluster == last:
+                yield spans(held)
+                held, size = [], 0
+            last = cluster
             held.append(part)
             size += part.num_rows
             if size >= MERGED_ROWS:

@@ -87,6 +87,18 @@ def test_repeated_passages_equal_brute_force(spark):
     assert passages.without_repeats(table(spark, texts)).columns == table(spark, texts).columns
 
 
+def test_common_phrase_repeats_nothing_around_it(spark, monkeypatch):
+    monkeypatch.setattr(passages, "BLOCK_ROWS", 4)
+    phrase = made_up(12, 50)[:190]
+    texts = [f"{made_up(100 + k)} {phrase} {made_up(200 + k)}" for k in range(20)]
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "1")
+    try:
+        assert {r.n_removed for r in passages.remove_repeats(table(spark, texts)).collect()} == {0}
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+
+
 def test_lines_keep_one_of_each_group(spark):
     line = made_up(11, 20)
     texts = [f"{line}\n\nfirst own line of text", f"  {line.upper()} \nsecond entirely different words", line + "x\nthird 12345", None, "", "\n"]
