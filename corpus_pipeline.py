@@ -25,9 +25,18 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, base: str) -> Data
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """One document of each group whose five-word shingles are alike to 0.8 or more: that of the smallest doc_id."""
-    copies = minhash.near_duplicates(docs).where("not kept").select(F.col("doc_id").alias("_copy")).distinct()
-    return docs.join(copies, docs["doc_id"] == F.col("_copy"), "left_anti")
+    """One row of each group whose five-word shingles are alike to 0.8 or more: that of the smallest doc_id, rows without one last.
+
+    Of equal rows one stays too.  Texts without words belong to no group and all stay."""
+    row = F.xxhash64("doc_id", F.lit(0), "text")
+    ids = docs.groupBy(row.alias("_row")).agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
+    groups = minhash.near_duplicates(docs.select(row.alias("doc_id"), "text")).where("n_shingles > 0")
+    groups = groups.groupBy(F.col("doc_id").alias("_row")).agg(F.min("component_id").alias("component")).join(ids, "_row").checkpoint()
+    first = groups.groupBy("component").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row")).getField("_row").alias("_row"))
+    groups = groups.select("_row", "copies").join(first.select("_row", F.lit(True).alias("first")), "_row", "left").where("first is null or copies > 1").checkpoint()
+    docs = docs.withColumn("_row", row)
+    repeated = docs.join(groups.where("first").select("_row"), "_row", "left_semi").dropDuplicates(["_row"])
+    return docs.join(groups.select("_row"), "_row", "left_anti").unionByName(repeated).drop("_row")
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:

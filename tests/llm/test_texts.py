@@ -4,10 +4,12 @@ import hashlib
 import os
 import random
 import re
+import tempfile
 
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from ledgerlake.llm import byte_bpe, lines, minhash, packing, passages, token_counts, toxicity
 
 FOLDER = os.environ.get("TOKENIZER_DIR")
@@ -99,6 +101,19 @@ def test_common_phrase_repeats_nothing_around_it(spark, monkeypatch):
         spark.conf.set("spark.sql.shuffle.partitions", partitions)
 
 
+def test_repeated_rows_stay_once(spark):
+    copy, near, nameless = made_up(20, 80), made_up(21, 80), made_up(22, 80)
+    rows = [(1, copy), (1, copy), (3, near), (2, near + " end"), (2, near), (None, nameless), (None, nameless), (4, made_up(23, 80)), (5, None)]
+    docs = spark.createDataFrame(rows, "doc_id BIGINT, text STRING")
+    labels = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    spark.createDataFrame([(1, 0)], "doc_id BIGINT, toxic INT").write.parquet(f"{labels}/labels.parquet")
+    for _, stage in corpus_pipeline.STAGES[:4]:
+        docs = stage(spark, docs, labels).checkpoint()
+    got = sorted(((r.doc_id or 0, r.text) for r in docs.collect()), key=lambda r: r[0])
+    assert [r[0] for r in got] == [0, 1, 2, 4, 5]
+    assert (got[0][1], got[1][1]) == (nameless, copy) and got[2][1].startswith(near)
+
+
 def test_lines_keep_one_of_each_group(spark):
     line = made_up(11, 20)
     texts = [f"{line}\n\nfirst own line of text", f"  {line.upper()} \nsecond entirely different words", line + "x\nthird 12345", None, "", "\n"]
