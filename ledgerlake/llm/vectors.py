@@ -13,8 +13,10 @@ SAMPLE = 20_000
 #: Rows of one bucket or list that a task compares with as many others at once.
 BLOCK_ROWS = 2048
 TABLE_BITS, MOST_BITS = 8, 64
-#: Centroids, links of each in the graph, lists kept in a search, and lists that a vector may lie in.
+#: Centroids, links of each in the graph, lists kept in a search at first, and lists that a vector may lie in.
 CENTROIDS, NEIGHBOURS, BEAM, COPIES = 1024, 12, 48, 4
+#: Rows that the lists opened for a query hold for each neighbour wanted, at least; a vector may be among them COPIES times.
+CANDIDATES = 10
 RECALL = 0.97
 
 
@@ -136,6 +138,7 @@ class Lists:
         self.graph = np.concatenate((near, far), axis=1)
         self.beam = min(beam, len(self.centroids))
         self.copy_ratio, self.search_ratio = 1.15, 1.0
+        self.sizes = np.zeros(len(self.centroids), np.int64)
 
     @staticmethod
     def _distances(x: np.ndarray, y: np.ndarray) -> np.ndarray:
@@ -144,6 +147,8 @@ class Lists:
     def nearest(self, x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The closest lists found by walking the graph from spread-out entries, nearest first, and their distances."""
         count = len(self.centroids)
+        if count <= 4 * self.beam:
+            return self._all(x, self.beam)
         at = np.tile(np.linspace(0, count - 1, self.beam).astype(int), (len(x), 1))
         far = self._pairs(x, at)
         while True:
@@ -155,40 +160,63 @@ class Lists:
             if np.array_equal(np.sort(last, axis=1), far):
                 return at, far
 
+    def _all(self, x: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
+        far = self._distances(x, self.centroids)
+        at = np.argsort(far, axis=1, kind="stable")[:, :most]
+        return at, np.take_along_axis(far, at, axis=1)
+
     def _pairs(self, x: np.ndarray, at: np.ndarray) -> np.ndarray:
         return np.take_along_axis(self._distances(x, self.centroids), at, axis=1) if len(self.centroids) <= 4 * at.shape[1] else np.linalg.norm(self.centroids[at] - x[:, None], axis=2)
 
-    def chosen(self, x: np.ndarray, ratio: float, most: int) -> tuple[np.ndarray, np.ndarray]:
-        """Rows and their lists: those up to ``ratio`` times as far as the nearest one."""
+    def chosen(self, x: np.ndarray, ratio: float, most: int, least: int = 0) -> tuple[np.ndarray, np.ndarray]:
+        """Rows and their lists: those up to ``ratio`` times as far as the nearest one, of the ``most`` nearest, and further ones until they hold ``least`` rows."""
         rows, lists = [], []
-        for k in range(0, len(x), 256):
-            at, far = self.nearest(x[k:k + 256])
-            row, place = np.nonzero(far[:, :most] <= far[:, :1] * ratio + 1e-12)
-            rows.append(row + k)
+
+        def take(numbers, at, far):
+            near = far <= far[:, :1] * ratio + 1e-12 if np.isfinite(ratio) else np.ones(far.shape, bool)
+            near[:, most:] = False
+            before = np.cumsum(self.sizes[at], axis=1) - self.sizes[at]
+            row, place = np.nonzero(near | (before < least))
+            rows.append(numbers[row])
             lists.append(at[row, place])
+
+        for k in range(0, len(x), 256):
+            some = x[k:k + 256]
+            at, far = self.nearest(some)
+            short = self.sizes[at].sum(axis=1) < least
+            take(np.flatnonzero(~short) + k, at[~short], far[~short])
+            if short.any():
+                take(np.flatnonzero(short) + k, *self._all(some[short], len(self.centroids)))
         return np.concatenate(rows or [np.zeros(0, int)]), np.concatenate(lists or [np.zeros(0, int)])
 
     def tune(self, sample: np.ndarray, lift, k: int, recall: float) -> None:
-        """Take the least search ratio that finds ``recall`` of the true ``k`` nearest of trial queries in the sample."""
+        """Take the least search ratio that finds ``recall`` of the true ``k`` nearest of trial queries in the sample.
+
+        If none does, twice as many lists are kept in a search, up to all of them."""
         trial = sample[:: max(1, len(sample) // 300)][:300]
         truth = np.argsort(-(trial @ sample[:, :].T), axis=1)[:, :k + 1]
         rows, lists = self.chosen(lift(sample, False), self.copy_ratio, COPIES)
         holds = np.zeros((len(sample), len(self.centroids)), bool)
         holds[rows, lists] = True
-        for ratio in (1.05, 1.1, 1.15, 1.2, 1.25, 1.3, 1.4, 1.5, 1.7, 2.0, np.inf):
-            self.search_ratio = ratio
-            rows, lists = self.chosen(lift(trial, True), ratio, self.beam)
-            opened = np.zeros((len(trial), len(self.centroids)), bool)
-            opened[rows, lists] = True
-            if np.mean([(holds[t] & o).any(axis=1).mean() for t, o in zip(truth, opened)]) >= recall:
+        while True:
+            for ratio in (1.05, 1.1, 1.15, 1.2, 1.25, 1.3, 1.4, 1.5, 1.7, 2.0, np.inf):
+                self.search_ratio = ratio
+                rows, lists = self.chosen(lift(trial, True), ratio, self.beam)
+                opened = np.zeros((len(trial), len(self.centroids)), bool)
+                opened[rows, lists] = True
+                if np.mean([(holds[t] & o).any(axis=1).mean() for t, o in zip(truth, opened)]) >= recall:
+                    return
+            if self.beam == len(self.centroids):
                 return
+            self.beam = min(2 * self.beam, len(self.centroids))
 
 
 def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, sample: int = SAMPLE) -> DataFrame:
     """(query_id, rank, vec_id, score): for each of ``queries`` the ``k`` vectors of largest inner product, its own id left out.
 
     Both tables have vec_id and embedding.  Vectors lie in the posting lists of their nearest centroids, boundary
-    vectors in several; a query opens the lists whose distance is within a ratio of the nearest, tuned on the sample.
+    vectors in several; a query opens the lists whose distance is within a ratio of the nearest, tuned on the sample,
+    and further ones until they hold well over ``k`` vectors, so that each query gets ``k`` if there are as many.
     An added coordinate turns the largest inner product into the least distance.  Ties go to the smaller vec_id.
     Null or zero vectors, those with null or non-finite components, or of another dimension than most take no part."""
     plain = lambda frame: frame.select(F.col("vec_id").cast("long").alias("id"), F.col("embedding").cast("array<double>").alias("vector")).where(F.col("id").isNotNull() & usable("vector"))
@@ -208,21 +236,28 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, samp
 
     lists = Lists(lift(known, False), int(min(CENTROIDS, max(1, count // 200), len(known))), NEIGHBOURS, BEAM)
     lists.tune(known, lift, k, RECALL)
-    shared = vectors.sparkSession.sparkContext.broadcast(lists)
+    spark = vectors.sparkSession
 
     def place(query):
+        shared = spark.sparkContext.broadcast(lists)
+        least = CANDIDATES * k if query else 0
+
         def run(batches):
             own = shared.value
             for batch in batches:
                 if batch.num_rows:
-                    row, at = own.chosen(lift(matrix(batch.column("vector")), query), *((own.search_ratio, own.beam) if query else (own.copy_ratio, COPIES)))
+                    row, at = own.chosen(lift(matrix(batch.column("vector")), query), *((own.search_ratio, own.beam, least) if query else (own.copy_ratio, COPIES)))
                     yield pa.RecordBatch.from_arrays([batch.column("id").take(pa.array(row)), batch.column("vector").take(pa.array(row)), pa.array(at.astype(np.int64))], ["id", "vector", "cluster"])
         return run
 
     kind = "id long, vector array<double>, cluster long"
-    held, open_ = rows.mapInArrow(place(False), kind), asked.mapInArrow(place(True), kind)
+    held = rows.mapInArrow(place(False), kind)
     # One count per list and side: at most twice the number of centroids.
-    sizes = {c: F.broadcast(frame.groupBy("cluster").agg(F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias(c))) for c, frame in (("held", held), ("asked", open_))}
+    counts = held.groupBy("cluster").agg(F.count("*").alias("n")).checkpoint()
+    for row in counts.collect():
+        lists.sizes[row.cluster] = row.n
+    open_ = asked.mapInArrow(place(True), kind)
+    sizes = {c: F.broadcast(frame.select("cluster", F.ceil(F.col("n") / BLOCK_ROWS).cast("int").alias(c))) for c, frame in (("held", counts), ("asked", open_.groupBy("cluster").agg(F.count("*").alias("n"))))}
     block = lambda c: F.pmod(F.xxhash64("id"), F.col(c)).cast("int")
     both = [frame.join(sizes["held"], "cluster").join(sizes["asked"], "cluster") for frame in (held, open_)]
     held = both[0].select("id", "vector", "cluster", F.lit(False).alias("query"), F.explode(F.sequence(F.lit(0), F.col("asked") - 1)).alias("q"), block("held").alias("b"), "asked")

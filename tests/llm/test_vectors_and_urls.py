@@ -44,6 +44,27 @@ def test_neighbours_are_found(spark):
     assert np.mean(hits) >= 0.9
 
 
+def test_queries_in_small_tight_groups_find_enough(spark):
+    draw = np.random.default_rng(2)
+    groups = [c + draw.normal(size=(5, 16)) * 1e-6 for c in draw.normal(size=(12, 16)) * 9]
+    x = np.concatenate((*groups, draw.normal(size=(2400, 16))))
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id BIGINT, embedding ARRAY<DOUBLE>")
+    found = vectors.nearest_neighbours(table, table.where("vec_id < 60")).groupBy("query_id").count().collect()
+    assert len(found) == 60 and {r["count"] for r in found} == {20}
+
+
+def test_the_search_widens_until_it_finds_enough():
+    x = np.random.default_rng(4).normal(size=(3000, 32))
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    lists = vectors.Lists(x, 300, 12, 4)
+    lists.tune(x, lambda rows, query: rows, 20, 0.97)
+    held, opened = np.zeros((2, len(x), 300), bool)
+    held[lists.chosen(x, lists.copy_ratio, vectors.COPIES)] = True
+    opened[lists.chosen(x, lists.search_ratio, lists.beam)] = True
+    truth = np.argsort(-(x @ x.T), axis=1)[:, :21]
+    assert np.mean([(held[t] & o).any(axis=1).mean() for t, o in zip(truth, opened)]) >= 0.95
+
+
 def test_empty_vector_tables(spark):
     _, table = data(spark)
     assert vectors.near_duplicate_vectors(table.where("vec_id < 0")).count() == 0
