@@ -181,6 +181,16 @@ def test_disguised_insults_are_read_and_scored(spark):
     assert {r.predicted for r in rows if r.doc_id >= 400} == {0}
 
 
+def test_spaced_insults_are_scored(spark):
+    # "zork" and "blarg" are made-up insults.
+    plain = [made_up(k, 40) + (f" a {('zork', 'blarg')[k % 2]}" if k % 3 == 0 else " a") for k in range(400)]
+    hidden = ["a b l a r g", "z o r k b l a r g", "z  o  r  k", "b\tl\n4 r g", "a z 0 r k"]
+    texts = plain + [f"{made_up(1000 + k, 20)} {form} {made_up(2000 + k, 20)}" for k, form in enumerate(hidden + ["a b c d"])]
+    labels = spark.createDataFrame([(k, int(k % 3 == 0)) for k in range(400)], "doc_id BIGINT, toxic INT")
+    rows = toxicity.score_toxicity(table(spark, texts), labels).where("doc.doc_id >= 400").collect()
+    assert {r.doc.doc_id - 400: r.predicted for r in rows} == {0: 1, 1: 1, 2: 1, 3: 1, 4: 1, 5: 0}
+
+
 def test_empty_tables_give_empty_results(spark):
     empty = table(spark, ["x"]).where("doc_id < 0")
     labels = spark.createDataFrame([], "doc_id BIGINT, toxic INT")
