@@ -41,7 +41,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, base: str) -> Dat
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Documents without passages of 200 bytes or more that stand elsewhere too; those with nothing left go."""
-    return passages.without_repeats(docs).where("text is null or text <> ''")
+    return passages.without_repeats(docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:

@@ -188,10 +188,11 @@ def remove_repeats(docs: DataFrame, window: int = 200) -> DataFrame:
 
 
 def without_repeats(docs: DataFrame, window: int = 200) -> DataFrame:
-    """``docs`` with the repeated passages cut out of text; characters that a cut splits go as a whole."""
+    """``docs`` with the repeated passages cut out of text; characters that a cut splits go as a whole, and so does a document that loses all it had."""
     parts = remove_repeats(docs, window)
     rest = F.when(F.col("n_removed") > 0, F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit(chr(0xFFFD)), F.lit(""))).otherwise(F.col("doc.text"))
-    return parts.select(*(rest.alias(c) if c == "text" else F.col("doc").getField(c).alias(c) for c in docs.columns))
+    parts = parts.withColumn("rest", rest).where("n_removed = 0 or rest <> ''")
+    return parts.select(*(F.col("rest").alias(c) if c == "text" else F.col("doc").getField(c).alias(c) for c in docs.columns))
 
 
 def documents_without_repeats(spark, base: str) -> DataFrame:

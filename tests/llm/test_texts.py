@@ -114,6 +114,12 @@ def test_repeated_rows_stay_once(spark):
     assert (got[0][1], got[1][1]) == (nameless, copy) and got[2][1].startswith(near)
 
 
+def test_only_emptied_documents_go(spark):
+    passage = made_up(24, 80)
+    got = corpus_pipeline.cut_repeated_passages(spark, table(spark, [passage, passage, "", None, " ", "own"]), "")
+    assert {r.doc_id: r.text for r in got.collect()} == {2: "", 3: None, 4: " ", 5: "own"}
+
+
 def test_lines_keep_one_of_each_group(spark):
     line = made_up(11, 20)
     texts = [f"{line}\n\nfirst own line of text", f"  {line.upper()} \nsecond entirely different words", line + "x\nthird 12345", None, "", "\n"]
