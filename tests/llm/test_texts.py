@@ -127,6 +127,16 @@ def test_lines_keep_one_of_each_group(spark):
     assert got == {0: texts[0], 1: "second entirely different words", 2: "third 12345", 3: None, 4: "", 5: "\n"}
 
 
+def test_short_lines_with_a_changed_letter_repeat(spark):
+    texts = []
+    for size in range(31, 81):
+        line = made_up(3000 + size, 30)[:size - 1] + "p"
+        at = size // 2
+        texts += [line, line[:at] + "z" + line[at + 1:]]
+    left = {r.doc_id for r in lines.without_repeated_lines(table(spark, texts)).collect()}
+    assert left == set(range(0, 100, 2))
+
+
 @needs_vocabulary
 def test_encodings_equal_the_libraries(spark):
     import base64
