@@ -212,3 +212,27 @@ def test_empty_tables_give_empty_results(spark):
     labels = spark.createDataFrame([], "doc_id BIGINT, toxic INT")
     for result in (minhash.near_duplicates(empty), passages.remove_repeats(empty), lines.deduplicate_lines(empty), toxicity.score_toxicity(empty, labels)):
         assert result.count() == 0
+
+
+def test_lines_of_all_lengths_lose_copies_with_two_changed_letters(spark):
+    texts = []
+    for size in range(60, 360, 6):
+        line = made_up(5000 + size, 120)[:size - 1] + "p"
+        texts += [line, "".join("z" if k in (size // 3, size // 2) else c for k, c in enumerate(line))]
+    left = {r.doc_id for r in lines.without_repeated_lines(table(spark, texts)).collect()}
+    assert left == set(range(0, 100, 2))
+
+
+def test_lines_equal_brute_force(spark):
+    draw = random.Random(9)
+    base = [made_up(6000 + k, 40)[:draw.randint(40, 200)].strip() for k in range(12)]
+    texts = base + base[:3]
+    for _ in range(60):
+        line = list(draw.choice(texts[:12]))
+        for at in draw.sample(range(len(line)), draw.randint(0, 3)):
+            line[at] = draw.choice("zqw")
+        texts.append("".join(line).strip())
+    sets = [{text[i:i + 3] for i in range(len(text) - 2)} for text in texts]
+    first = joined(len(texts), lambda a, b: 10 * len(sets[a] & sets[b]) >= 8 * len(sets[a] | sets[b]))
+    got = {r.doc.doc_id: r.n_removed for r in lines.deduplicate_lines(table(spark, texts)).collect()}
+    assert got == {k: int(low != k) for k, low in enumerate(first)}
