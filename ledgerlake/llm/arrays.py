@@ -75,10 +75,8 @@ def range_hashes(data: np.ndarray, begins: np.ndarray, ends: np.ndarray) -> np.n
     return mix((sums[ends] - sums[begins]) * down[begins] + (ends - begins).astype(np.uint64))
 
 
-def word_shingles(data: np.ndarray, offsets: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of each row's runs of ``width`` words (ASCII white space separates), and their rows.
-
-    A row with fewer words has all of them as one shingle; one without words has none."""
+def word_ranges(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Where each word begins and ends, and its row; ASCII white space and the ends of rows separate words."""
     word = ~WHITE[data]
     edge = np.zeros(len(data) + 1, bool)
     edge[offsets] = True
@@ -86,8 +84,15 @@ def word_shingles(data: np.ndarray, offsets: np.ndarray, width: int) -> tuple[np
     begins = np.flatnonzero(word & (~before | edge[:-1]))
     after = np.concatenate((word[1:], [False])) if len(data) else word
     ends = np.flatnonzero(word & (~after | edge[1:])) + 1
+    return begins, ends, np.searchsorted(offsets, begins, "right") - 1
+
+
+def word_shingles(data: np.ndarray, offsets: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of each row's runs of ``width`` words (ASCII white space separates), and their rows.
+
+    A row with fewer words has all of them as one shingle; one without words has none."""
+    begins, ends, rows = word_ranges(data, offsets)
     words = range_hashes(data, begins, ends)
-    rows = np.searchsorted(offsets, begins, "right") - 1
     counts = np.bincount(rows, minlength=len(offsets) - 1)
     full = np.flatnonzero(rows[width - 1:] == rows[:len(rows) - width + 1]) if len(rows) >= width else np.zeros(0, int)
     hashes = np.zeros(len(full), np.uint64)
