@@ -9,6 +9,8 @@ disturbed, and a failed write leaves the previous version current.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -52,12 +54,9 @@ class VersionedTable:
         self.root = root.rstrip("/")
 
     def versions(self) -> list[int]:
-        out = []
-        for name in list_dirs(self.spark, self.root):
-            if name.startswith("v") and name[1:].isdigit() and exists(
-                    self.spark, f"{self.root}/{name}/_SUCCESS"):
-                out.append(int(name[1:]))
-        return sorted(out)
+        fs, marks, _ = _fs(self.spark, f"{self.root}/v*/_SUCCESS")
+        names = [st.getPath().getParent().getName() for st in fs.globStatus(marks) or ()]
+        return sorted(int(name[1:]) for name in names if name[1:].isdigit())
 
     def path(self, version: int) -> str:
         return f"{self.root}/v{version:06d}"
@@ -78,3 +77,34 @@ class VersionedTable:
             w = w.partitionBy(*partition_by)
         w.parquet(self.path(v))
         return v
+
+
+class DatedTable(VersionedTable):
+    """A versioned table whose versions belong to runs, each named by its day.
+
+    A run that finished is never repeated, and one that failed halfway leaves its folder alone and writes a new one,
+    so that a job can be started again at any time."""
+
+    ATTEMPTS = 100
+
+    @staticmethod
+    def _number(day: date) -> int:
+        return int(day.strftime("%Y%m%d"))
+
+    def has(self, day: date) -> bool:
+        return any(v // self.ATTEMPTS == self._number(day) for v in self.versions())
+
+    def commit_day(self, day: date, df: DataFrame) -> None:
+        """Write ``df`` as the version of ``day``."""
+        tried = [n for n in list_dirs(self.spark, self.root) if n.startswith(f"v{self._number(day)}")]
+        df.write.mode("errorifexists").parquet(self.path(self._number(day) * self.ATTEMPTS + len(tried)))
+
+    def before(self, day: date) -> DataFrame | None:
+        """The newest version of an earlier day."""
+        earlier = [v for v in self.versions() if v // self.ATTEMPTS < self._number(day)]
+        return self.spark.read.parquet(self.path(earlier[-1])) if earlier else None
+
+    def all_days(self, before: date = date.max) -> DataFrame | None:
+        """The rows of every day's version together, for tables that each run adds to."""
+        newest = {v // self.ATTEMPTS: v for v in self.versions() if v // self.ATTEMPTS < self._number(before)}
+        return self.spark.read.parquet(*map(self.path, newest.values())) if newest else None

@@ -10,7 +10,7 @@ import os
 
 import duckdb
 
-PLAN_MODULES = ["accounts", "workload", "billing", "catalog", "members", "retail", "apps", "text"]
+PLAN_MODULES = ["accounts", "maintained", "workload", "billing", "catalog", "members", "retail", "apps", "text"]
 
 
 def find_job(name: str):
