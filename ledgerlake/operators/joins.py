@@ -73,6 +73,24 @@ def join_band(df: DataFrame, bands: DataFrame, value: Column, lo: str, hi: str,
     return df.join(bands, cond, how)
 
 
+def without_recent(left: DataFrame, events: DataFrame, keys: Sequence[str], left_ts: str, event_ts: str,
+                   hours: int, last: str) -> DataFrame:
+    """Rows of ``left`` for which no event with the same keys happened within ``hours`` up to ``left_ts``, both ends
+    included; ``last`` is the newest event before that, NULL if there is none.
+
+    NOT EXISTS over a time range, without pairs of rows: events shrink to the first and last of each key and span of
+    ``hours``, on every mapper, so a busy key costs one row per span.  The range always begins in one span and ends in
+    the next, which makes the two instants enough.  NULL keys match nothing, nor do events without a time."""
+    micros = hours * 3_600_000_000
+    span = F.floor(F.unix_micros(event_ts) / F.lit(micros))
+    spans = events.where(F.col(event_ts).isNotNull()).groupBy(*keys, span.alias("__span")).agg(F.min(event_ts).alias("__first"), F.max(event_ts).alias("__last"))
+    known = [left[k] == spans[k] for k in keys] + [spans["__first"] <= left[left_ts]]
+    j = left.join(spans, reduce(and_, known), "left").select(*[left[c] for c in left.columns], "__first", "__last")
+    recent = F.unix_micros("__last") >= F.unix_micros(left_ts) - micros
+    out = j.groupBy(*left.columns).agg(F.max(F.coalesce(recent, F.lit(False))).alias("__recent"), F.max("__last").alias(last))
+    return out.where(~F.col("__recent")).drop("__recent")
+
+
 class HierarchyError(RuntimeError):
     """A cycle or the depth limit was met while levelling a hierarchy."""
 

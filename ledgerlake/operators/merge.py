@@ -155,6 +155,22 @@ def merge_nested(target: DataFrame, delta: DataFrame, key: str, arr: str) -> Dat
     return j.select(key, merged.alias(arr))
 
 
+def merge_children(target: DataFrame, delta: DataFrame, key: str, arr: str, child_key: str) -> DataFrame:
+    """Merge arrays of structs child by child: a delta child replaces the target's child of the same ``child_key``, which
+    leads the struct, others are appended, and new parents are inserted.
+
+    ``updated`` and ``appended`` count the children replaced and added.  A child's key occurs once per parent; the
+    result lists children by it."""
+    t = target.select(key, F.col(arr).alias("__t"))
+    d = delta.select(key, F.col(arr).alias("__d"))
+    none = F.array().cast(target.schema[arr].dataType)
+    j = t.join(d, key, "full_outer").select(key, F.coalesce("__t", none).alias("__t"), F.coalesce("__d", none).alias("__d"))
+    replaced = F.transform("__d", lambda child: child[child_key])
+    j = j.withColumn("__kept", F.filter("__t", lambda child: ~F.array_contains(replaced, child[child_key])))
+    updated = F.size("__t") - F.size("__kept")
+    return j.select(key, F.array_sort(F.concat("__kept", "__d")).alias(arr), updated.alias("updated"), (F.size("__d") - updated).alias("appended"))
+
+
 def update_from(target: DataFrame, source: DataFrame, keys: Sequence[str],
                 assignments: dict[str, Column], flag_col: str | None = None) -> DataFrame:
     """UPDATE ... FROM: overwrite columns of matched target rows; never

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerlake.functions.columns import date_lit, ts_lit, utc_date, utc_day_range
+from ledgerlake.plans.workload import jobs
 from ledgerlake.session import work_dir
 from ledgerlake.sinks.files import export_delimited, overwrite_partitions
 from ledgerlake.sources.files import read_delimited
@@ -171,6 +172,19 @@ def incremental_billing_extract(spark: SparkSession, base: str, mark: str = "202
     return written
 
 
+def query_cost_chargeback(spark: SparkSession, base: str) -> DataFrame:
+    """Billed query cost of each project and day, charged to its users in proportion to their bytes.
+
+    What no user can be charged for stays on the project, so all charges add up to the bill."""
+    billed = billing(spark, base).where("service = 'Warehouse' and sku = 'Analysis'").groupBy("project_id", utc_date("usage_start_time").alias("usage_date")).agg(F.sum("cost").alias("cost"))
+    query = (F.col("job_type") == "QUERY") & (F.coalesce("statement_type", F.lit("")) != "SCRIPT") & (F.col("total_bytes_billed") > 0)
+    users = jobs(spark, base, query).groupBy("project_id", utc_date("creation_time").alias("usage_date"), "user_email").agg(F.sum("total_bytes_billed").alias("bytes_billed"))
+    totals = users.groupBy("project_id", "usage_date").agg(F.sum("bytes_billed").alias("total"))
+    rows = billed.join(totals, ["project_id", "usage_date"], "left").join(users, ["project_id", "usage_date"], "left")
+    share = F.coalesce(F.col("cost") * F.col("bytes_billed") / F.col("total"), "cost")
+    return rows.select("project_id", "usage_date", "user_email", F.coalesce("bytes_billed", F.lit(0)).cast("bigint").alias("bytes_billed"), share.alias("charged_cost"))
+
+
 BILLING_SCHEMA = T.StructType([
     T.StructField("line_id", T.LongType()), T.StructField("billing_account_id", T.StringType()),
     T.StructField("project_id", T.StringType()), T.StructField("service", T.StringType()),

@@ -6,7 +6,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerlake.functions.columns import date_lit, ts_lit
+from ledgerlake.functions.columns import date_lit, strip_decorator, ts_lit, utc_day_range
+from ledgerlake.operators.joins import without_recent
 from ledgerlake.plans.workload import jobs
 from ledgerlake.sources.tables import read_table
 
@@ -48,16 +49,26 @@ def table_size_rollup(spark: SparkSession, base: str, as_of: str = "2026-10-01T0
 
 
 def collapse_shards(spark: SparkSession, base: str) -> DataFrame:
-    """Date-sharded tables grouped into families with first and last shard."""
+    """Date-sharded tables grouped into families with first and last shard.  A plain table that bears a family's name
+    belongs to that family."""
     t = latest_inventory(spark, base).withColumn("__sfx", shard_suffix(F.col("table_name")))
     fam = F.when(F.col("__sfx").isNotNull(), shard_family(F.col("table_name"))).otherwise(F.col("table_name"))
     t = t.withColumn("family", fam)
-    g = t.groupBy("project_id", "dataset_id", "family", F.col("__sfx").isNotNull().alias("is_sharded")).agg(
-        F.min("__sfx").alias("first_shard"), F.max("__sfx").alias("last_shard"),
+    g = t.groupBy("project_id", "dataset_id", "family").agg(
+        F.max(F.col("__sfx").isNotNull()).alias("is_sharded"), F.min("__sfx").alias("first_shard"), F.max("__sfx").alias("last_shard"),
         F.count(F.lit(1)).alias("shards"), F.sum(F.coalesce("size_bytes", F.lit(0))).cast("bigint").alias("size_bytes"))
     return g
 
 
+def changes_without_job(spark: SparkSession, base: str, first: str = "2026-09-02", end: str = "2026-10-01", hours: int = 24) -> DataFrame:
+    """Tables that changed although no logged job touched them in the day before, a sign of changes outside the log."""
+    t = latest_inventory(spark, base).where((F.col("table_type") == "BASE TABLE") & utc_day_range("last_modified_time", date_lit(first), date_lit(end)))
+    keys = ["project_id", "dataset_id", "table_name"]
+    touched = read_table(spark, base, "job_runs").select("start_time", F.explode("referenced_tables").alias("t")).select(
+        "t.project_id", "t.dataset_id", strip_decorator(F.col("t.table_id")).alias("table_name"), "start_time")
+    return without_recent(t.select(*keys, "last_modified_time"), touched, keys, "last_modified_time", "start_time", hours, "last_job_start")
+
+
 def column_catalog_report(spark: SparkSession, base: str) -> DataFrame:
     """Columns of the newest shard of each family: renumbered nested paths,
     partition column and ordered cluster columns."""

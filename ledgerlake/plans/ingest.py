@@ -4,9 +4,10 @@ ingestion of a landing folder, and date-shard families."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerlake.sources.files import read_json_quarantine, read_shards
+from ledgerlake.sources.files import read_json_arrays, read_json_quarantine, read_log_lines, read_shards
 from ledgerlake.streaming.jobs import stream_ingest_json
 
 ACTIVITY_SCHEMA = T.StructType([
@@ -43,3 +44,24 @@ def read_job_shard_range(spark: SparkSession, root: str, lo: str = "20260910", h
     """Job rows of the shards ``<prefix>lo`` .. ``<prefix>hi`` with the shard
     date as a column; other shards are not read."""
     return read_shards(spark, root, prefix, lo, hi).select("job_id", "creation_time", "shard_date")
+
+
+INSTALL_SCHEMA = T.StructType([
+    *[T.StructField(c, T.StringType()) for c in ("install_id", "app_id", "app_name", "platform", "ios_ad_id", "android_ad_id", "customer_user_id", "event_name")],
+    T.StructField("install_ts", T.TimestampType()), T.StructField("event_ts", T.TimestampType()), T.StructField("feed", T.StringType())])
+
+
+def load_install_arrays(spark: SparkSession, source: str) -> DataFrame:
+    """Install events from vendor files that hold one JSON array each."""
+    return read_json_arrays(spark, source, INSTALL_SCHEMA)
+
+
+#: Platform, app name (which may hold blanks), and two whole numbers.
+USAGE_LINE = r"(?s)^([^ ]*) (.*) ([0-9]+) ([0-9]+)\z"
+
+
+def load_usage_logs(spark: SparkSession, source: str) -> DataFrame:
+    """Hourly app usage from text logs named after their UTC hour (``YYYYMMDD-HH0000``); other lines are dropped."""
+    lines = read_log_lines(spark, source, USAGE_LINE, ["platform", "app_name", "events", "installs"])
+    hour = F.concat(F.regexp_extract("file_name", r"([0-9]{8}-[0-9]{6})", 1), F.lit("Z"))
+    return lines.select(F.to_timestamp(hour, "yyyyMMdd-HHmmssXXX").alias("log_hour"), "platform", "app_name", F.col("events").cast("bigint"), F.col("installs").cast("bigint"))

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.codec import decode_public_code, encode_public_code
@@ -23,7 +23,7 @@ from ledgerlake.operators.quality import CheckFailed, rule_counts
 from ledgerlake.operators.sampling import hash_sample, random_sample
 from ledgerlake.operators.sequences import adjacent_pairs, day_islands
 from ledgerlake.session import work_dir
-from ledgerlake.sinks.files import overwrite_partitions, publish_snapshot, write_partitioned
+from ledgerlake.sinks.files import SnapshotPublisher, overwrite_partitions, write_partitioned
 from ledgerlake.sinks.versioned import VersionedTable, delete_own, list_dirs
 from ledgerlake.sources.tables import read_table
 
@@ -555,6 +555,33 @@ def route_late_events(spark: SparkSession, base: str) -> DataFrame:
         .select("arrival_date", "rows", "late_rows", "late_share", "oldest_event_date")
 
 
+def merge_nested_scores(spark: SparkSession, base: str, before: str = "2026-09-15T00:00:00Z", end: str = "2026-10-01T00:00:00Z") -> DataFrame:
+    """Members' nested score lists after the scores since ``before`` were merged in: one entry per score type, the newest."""
+    def lists(rows):
+        newest = pick_per_key(rows.select("member_token", "score_type_id", "score", "effective_ts", "score_id"), ["member_token", "score_type_id"], ["effective_ts", "score_id"])
+        return newest.groupBy("member_token").agg(F.collect_list(F.struct("score_type_id", "score", "effective_ts")).alias("scores"))
+
+    s = read_table(spark, base, "member_scores")
+    old, new = F.col("effective_ts") < ts_lit(before), (F.col("effective_ts") >= ts_lit(before)) & (F.col("effective_ts") < ts_lit(end))
+    return mg.merge_children(lists(s.where(old)), lists(s.where(new)), "member_token", "scores", "score_type_id")
+
+
+def member_daily_variables(spark: SparkSession, base: str) -> DataFrame:
+    """Variables per member and active day that scoring models read: events and amounts of the day and of seven calendar
+    days up to it, and the days since the member was active before.  Stored by day, as models read single days."""
+    a = first_deliveries(activity(spark, base).where(F.col("etype").isin("open", "click", "purchase"))).where("tok <> ''")
+    kinds = {"opens": "open", "clicks": "click", "purchases": "purchase"}
+    amount = F.coalesce(F.sum(F.when(F.col("etype") == "purchase", F.col("amount"))), F.lit(0.0))
+    days = a.groupBy(F.col("tok").alias("member_token"), "event_date").agg(
+        *[F.count_if(F.col("etype") == kind).alias(f"{name}_1d") for name, kind in kinds.items()], amount.alias("amount_1d"))
+    # One row per member and day reaches these windows, however many events a member has.
+    by_day = Window.partitionBy("member_token").orderBy(F.unix_date("event_date"))
+    week = [F.sum(f"{name}_1d").over(by_day.rangeBetween(-6, 0)).alias(f"{name}_7d") for name in [*kinds, "amount"]]
+    out = days.select("*", *week, F.date_diff("event_date", F.lag("event_date").over(by_day)).alias("days_since_previous"))
+    path = write_partitioned(out, work_dir(spark, "member_daily_variables"), ["event_date"], ["member_token"])
+    return spark.read.schema(out.schema).parquet(path).select(*out.columns)
+
+
 def overwrite_recent_partitions(spark: SparkSession, base: str, loaded_before: str = "2026-09-28T00:00:00Z",
                                 first_day: str = "2026-09-28", last_day: str = "2026-09-30") -> DataFrame:
     """Reload the last days into the date-partitioned events table,
@@ -569,14 +596,16 @@ def overwrite_recent_partitions(spark: SparkSession, base: str, loaded_before: s
 
 
 def publish_profile_snapshot(spark: SparkSession, base: str, day: str = "2026-10-01",
-                             view: str = "member_profile_current") -> DataFrame:
-    """Publish the day's member table as a dated copy behind a stable view."""
+                             publisher: SnapshotPublisher | None = None) -> DataFrame:
+    """Publish the day's member table as a dated copy behind a stable view.
+
+    A job that publishes several days passes one ``publisher``, which then removes copies that it made and that are too old."""
     require_fresh(spark, base, day)
     cols = ["member_token", "snapshot_date", "customer_id", "is_test_account", "is_email_purged",
             "is_do_not_sell", "last_access_ts"]
     rows = read_table(spark, base, "member_profile").where(F.col("snapshot_date") == date_lit(day)).select(*cols)
-    root = work_dir(spark, "publish_profile_snapshot")
-    out = publish_snapshot(spark, rows.drop("snapshot_date"), root, view, day)
+    publisher = publisher or SnapshotPublisher(spark, work_dir(spark, "publish_profile_snapshot"), "member_profile_current")
+    out = publisher.publish(rows.drop("snapshot_date"), day)
     return out.select("member_token", F.lit(day).cast("date").alias("snapshot_date"), *cols[2:])
 
 

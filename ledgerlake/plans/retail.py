@@ -8,7 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.operators.joins import hierarchy_levels
+from ledgerlake.operators.quality import CheckFailed
 from ledgerlake.operators.ranking import top_k_per_group
+from ledgerlake.session import work_dir
+from ledgerlake.sinks.files import export_buckets
+from ledgerlake.sources.files import file_inventory, read_delimited
 from ledgerlake.sources.tables import read_table
 
 
@@ -86,3 +90,22 @@ def customer_hierarchy_levels(spark: SparkSession, base: str, edges: DataFrame |
         edges = root.unionByName(kids)
     return hierarchy_levels(edges, "node_id", "parent_id", max_depth).select(
         "node_id", "parent_id", F.col("level").cast("int"))
+
+
+def export_customer_buckets(spark: SparkSession, base: str, buckets: int = 10) -> DataFrame:
+    """Export customers for a partner as delimited files in ten bucket folders, and summarise what the files hold.
+
+    A manifest beside them lists every file with size and time.  The job fails if the files hold other than all rows."""
+    customers = read_table(spark, base, "customer")
+    root = work_dir(spark, "export_customer_buckets")
+    path = export_buckets(customers, f"{root}/files", buckets, "c_custkey")
+    file_inventory(spark, path, "*.csv").write.parquet(f"{root}/manifest")
+    written = read_delimited(spark, path, customers.schema, sep="|", multiline=True)
+    out = written.groupBy("bucket").agg(F.count("*").alias("customers"), F.min("c_custkey").alias("first_key"), F.max("c_custkey").alias("last_key"),
+                                        F.count("c_name").alias("named"), F.sum("c_acctbal").alias("balance"))
+    out.write.parquet(f"{root}/summary")
+    out = spark.read.parquet(f"{root}/summary")
+    found, expected = out.agg(F.sum("customers")).first()[0] or 0, customers.count()
+    if found != expected:
+        raise CheckFailed(f"{found} of {expected} customers came back from {path}")
+    return out

@@ -4,8 +4,9 @@ tables and dated snapshots behind a stable view."""
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.sinks.versioned import delete_own, list_dirs
@@ -21,16 +22,21 @@ def write_files(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "err
     return path
 
 
+def _delimited(df: DataFrame, sep: str, rows_per_file: int, mode: str) -> DataFrameWriter:
+    """Headered text files whose fields come back as they were: NULL and '' differ, blanks, quotes and line breaks stay."""
+    return (df.write.mode(mode).option("header", True).option("sep", sep).option("quoteAll", False)
+            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).option("lineSep", "\n")
+            .option("escape", '"').option("timestampFormat", ISO_MICROS)
+            .option("maxRecordsPerFile", rows_per_file))
+
+
 def export_delimited(df: DataFrame, root: str, as_of: str, sep: str = ",",
                      rows_per_file: int = 1_000_000, mode: str = "errorifexists") -> str:
     """Headered, quoted delimited files under ``root/<as_of>/``, at most
     ``rows_per_file`` rows per file; timestamps as ISO-8601 with offset and
     microseconds.  Returns the dated folder."""
     path = f"{root.rstrip('/')}/{as_of}"
-    (df.write.mode(mode).option("header", True).option("sep", sep).option("quoteAll", False)
-       .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).option("lineSep", "\n")
-       .option("escape", '"').option("timestampFormat", ISO_MICROS)
-       .option("maxRecordsPerFile", rows_per_file).csv(path))
+    _delimited(df, sep, rows_per_file, mode).csv(path)
     return path
 
 
@@ -71,29 +77,38 @@ def write_bucketed(df: DataFrame, table: str, n: int, key: Sequence[str] | str,
     return table
 
 
-def export_buckets(df: DataFrame, path: str, n: int, key: str) -> str:
-    """Spread rows over ``n`` export folders by ``pmod(hash(key), n)``."""
-    out = df.withColumn("bucket", F.pmod(F.xxhash64(key), F.lit(n)))
-    return write_partitioned(out, path, ["bucket"])
-
-
-def publish_snapshot(spark: SparkSession, df: DataFrame, root: str, view: str, as_of: str,
-                     keep_days: int = 7) -> DataFrame:
-    """Write a dated copy ``root/snapshot_date=<as_of>``, repoint ``view`` at
-    it, and remove copies more than ``keep_days`` older than ``as_of``.
-    Earlier copies are otherwise left as they are."""
-    from datetime import date, timedelta
-    path = f"{root.rstrip('/')}/snapshot_date={as_of}"
-    df.write.mode("overwrite").parquet(path)
-    copy = spark.read.parquet(path)
-    copy.createOrReplaceTempView(view)
-    limit = date.fromisoformat(as_of) - timedelta(days=keep_days)
-    for name in list_dirs(spark, root):
-        if name.startswith("snapshot_date="):
-            day = date.fromisoformat(name.split("=", 1)[1])
-            if day < limit:
-                delete_own(spark, f"{root.rstrip('/')}/{name}")
-    return spark.table(view)
+def export_buckets(df: DataFrame, path: str, n: int, key: str, sep: str = "|", rows_per_file: int = 1_000_000) -> str:
+    """Delimited files in ``n`` folders ``bucket=0``, ``bucket=1``, ... by the number ``key`` modulo ``n``, never negative."""
+    out = df.withColumn("bucket", F.pmod(F.col(key), F.lit(n)).cast("int")).hint("rebalance", "bucket")
+    _delimited(out, sep, rows_per_file, "errorifexists").partitionBy("bucket").csv(path)
+    return path
+
+
+class SnapshotPublisher:
+    """Dated copies ``root/snapshot_date=<day>`` of a table, with ``view`` always showing the last one published.
+
+    Copies that this publisher made are removed once they are more than ``keep_days`` older than the newest; those of
+    other runs stay, and ``expired`` names them for whoever owns the folder."""
+
+    def __init__(self, spark: SparkSession, root: str, view: str, keep_days: int = 7):
+        self.spark, self.root, self.view, self.keep_days = spark, root.rstrip("/"), view, keep_days
+        self.made: list[str] = []
+
+    def publish(self, df: DataFrame, day: str) -> DataFrame:
+        """Write the copy of ``day``, repoint the view at it, then remove old copies."""
+        name = f"snapshot_date={day}"
+        df.write.mode("errorifexists").parquet(f"{self.root}/{name}")
+        self.made.append(name)
+        self.spark.read.parquet(f"{self.root}/{name}").createOrReplaceTempView(self.view)
+        for old in set(self.expired(day)) & set(self.made):
+            delete_own(self.spark, f"{self.root}/{old}")
+            self.made.remove(old)
+        return self.spark.table(self.view)
+
+    def expired(self, day: str) -> list[str]:
+        """Names of the copies more than ``keep_days`` older than ``day``."""
+        limit = (date.fromisoformat(day) - timedelta(days=self.keep_days)).isoformat()
+        return [name for name in list_dirs(self.spark, self.root) if name.startswith("snapshot_date=") and name.split("=", 1)[1] < limit]
 
 
 def save_table(df: DataFrame, name: str, mode: str = "append", path: str | None = None) -> str:

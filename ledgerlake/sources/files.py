@@ -56,6 +56,14 @@ def read_json_quarantine(spark: SparkSession, path: str, schema: T.StructType,
     return good, bad
 
 
+def read_json_arrays(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Files that each hold one JSON array, over any number of lines, as one row per element; a broken file fails the read.
+
+    A file is parsed by one task, as an array can't be split; many files load in parallel."""
+    return (spark.read.schema(schema).option("multiLine", True).option("mode", "FAILFAST").option("recursiveFileLookup", True)
+            .option("timestampFormat", ISO_MICROS).json(path))
+
+
 def read_partitioned(spark: SparkSession, path: str, fmt: str = "parquet",
                      schema: T.StructType | None = None) -> DataFrame:
     """Files in ``key=value`` folders; the keys become columns and filters on
@@ -85,7 +93,7 @@ def read_shards(spark: SparkSession, root: str, prefix: str, lo: str, hi: str,
 def read_log_lines(spark: SparkSession, path: str, pattern: str, fields: list[str]) -> DataFrame:
     """Typed fields pulled from text lines by one regex with a group per
     field; lines that do not match are dropped; the file name is kept."""
-    df = spark.read.text(path).withColumn("file_name", F.col("_metadata.file_name"))
+    df = spark.read.option("lineSep", "\n").text(path).withColumn("file_name", F.col("_metadata.file_name"))
     df = df.where(F.col("value").rlike(pattern))
     return df.select(*[F.regexp_extract("value", pattern, i + 1).alias(f) for i, f in enumerate(fields)],
                      "file_name")

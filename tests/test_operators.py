@@ -387,3 +387,33 @@ def test_local_hour_ignores_session_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert before == after == [(23, dt.date(2026, 9, 1)), (22, dt.date(2026, 12, 1))]
+
+
+def test_children_merge_by_their_key(spark):
+    kind = "id INT, c ARRAY<STRUCT<k: INT, v: STRING>>"
+    target = spark.createDataFrame([(1, [(1, "a"), (3, "c")]), (2, [(1, "x")]), (4, None)], kind)
+    delta = spark.createDataFrame([(1, [(3, None), (2, "b")]), (3, [(5, "n")]), (4, [(1, "y")])], kind)
+    got = {r.id: ([tuple(x) for x in r.c], r.updated, r.appended) for r in merge.merge_children(target, delta, "id", "c", "k").collect()}
+    assert got == {1: ([(1, "a"), (2, "b"), (3, None)], 1, 1), 2: ([(1, "x")], 0, 0), 3: ([(5, "n")], 0, 1), 4: ([(1, "y")], 0, 1)}
+
+
+def test_rows_without_a_recent_event_equal_not_exists(spark):
+    from ledgerlake.operators.joins import without_recent
+    at = lambda hour: f"timestamp_seconds({hour} * 3600)"
+    left = spark.range(200).selectExpr("id % 7 AS k", f"{at('(id * 37) % 400')} AS changed").distinct()
+    events = spark.range(60).selectExpr("nullif(id % 6, 5) AS k", f"{at('(id * id * 11) % 400')} AS ran")
+    got = {tuple(r) for r in without_recent(left, events, ["k"], "changed", "ran", 24, "last").collect()}
+    left.createOrReplaceTempView("changed_rows")
+    events.createOrReplaceTempView("ran_events")
+    want = spark.sql("""SELECT c.k, c.changed, max(e.ran) FROM changed_rows c LEFT JOIN ran_events e ON e.k = c.k AND e.ran <= c.changed
+                        GROUP BY c.k, c.changed HAVING coalesce(max(e.ran) < c.changed - INTERVAL 24 HOURS, true)""")
+    assert got == {tuple(r) for r in want.collect()} and 0 < len(got) < left.count()
+
+
+def test_a_plain_table_joins_its_shard_family(spark, tmp_path):
+    from ledgerlake.plans import catalog
+    rows = [("p", "d", name, 5) for name in ("jobs", "jobs_20260901", "jobs_20260903", "other")]
+    t = spark.createDataFrame(rows, "project_id STRING, dataset_id STRING, table_name STRING, size_bytes BIGINT")
+    t.selectExpr("*", "DATE '2026-10-01' AS snapshot_date", "false AS deleted").write.parquet(f"{tmp_path}/table_catalog.parquet")
+    got = {r.family: (r.is_sharded, r.first_shard, r.last_shard, r.shards, r.size_bytes) for r in catalog.collapse_shards(spark, str(tmp_path)).collect()}
+    assert got == {"jobs": (True, "20260901", "20260903", 3, 15), "other": (False, None, None, 1, 5)}
