@@ -34,9 +34,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, base: str) -> Dat
     groups = groups.groupBy(F.col("doc_id").alias("_row")).agg(F.min("component_id").alias("component")).join(ids, "_row").checkpoint()
     first = groups.groupBy("component").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row")).getField("_row").alias("_row"))
     groups = groups.select("_row", "copies").join(first.select("_row", F.lit(True).alias("first")), "_row", "left").where("first is null or copies > 1").checkpoint()
-    docs = docs.withColumn("_row", row)
-    repeated = docs.join(groups.where("first").select("_row"), "_row", "left_semi").dropDuplicates(["_row"])
-    return docs.join(groups.select("_row"), "_row", "left_anti").unionByName(repeated).drop("_row")
+    whole = docs.select(row.alias("_row"), F.struct(*docs.columns).alias("doc"))
+    repeated = whole.join(groups.where("first").select("_row"), "_row", "left_semi").dropDuplicates(["_row"])
+    return whole.join(groups.select("_row"), "_row", "left_anti").unionByName(repeated).select("doc.*")
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
