@@ -85,3 +85,11 @@ def test_words_keep_their_length_and_number(spark, tmp_path):
 def test_leaderboard_has_every_service(spark, sf0001):
     services = spark.read.parquet(f"{sf0001}/billing_lines.parquet").where("project_id is not null and usage_start_time >= timestamp'2026-09-01 00:00:00'").select("service").distinct().count()
     assert billing.service_leaderboard(spark, sf0001).select("service").distinct().count() == services
+
+
+def test_minutes_of_jobs_over_half_an_hour(spark, sf0001, tmp_path):
+    jobs = spark.read.parquet(f"{sf0001}/job_runs.parquet").where(workload.done_with_times()).limit(1)
+    jobs.withColumn("end_time", F.expr("start_time + interval 3 hours")).write.parquet(f"{tmp_path}/job_runs.parquet")
+    rows = workload.job_minute_timeline(spark, str(tmp_path)).orderBy("minute_no").collect()
+    assert [r.minute_no for r in rows] == list(range(1, 181))
+    assert rows[-1].minute_start - rows[0].minute_start == dt.timedelta(minutes=179)
