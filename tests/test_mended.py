@@ -1,6 +1,7 @@
 """Cases that plain example data doesn't reach: numbering over many partitions, folder tables, hidden cycles, odd text."""
 
 import datetime as dt
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -93,3 +94,15 @@ def test_minutes_of_jobs_over_half_an_hour(spark, sf0001, tmp_path):
     rows = workload.job_minute_timeline(spark, str(tmp_path)).orderBy("minute_no").collect()
     assert [r.minute_no for r in rows] == list(range(1, 181))
     assert rows[-1].minute_start - rows[0].minute_start == dt.timedelta(minutes=179)
+
+
+def test_long_texts_are_augmented_word_by_word(spark, tmp_path):
+    words = ["big", "house"] * 20_000
+    spark.createDataFrame([(1, " ".join(words)), (2, ""), (3, None)], "doc_id BIGINT, text STRING").write.parquet(f"{tmp_path}/documents.parquet")
+    began = time.monotonic()
+    got = {(r.doc_id, r.variant): r.text for r in text.augment_corpus(spark, str(tmp_path)).collect()}
+    assert time.monotonic() - began < 30
+    assert got[1, "synonym"] == " ".join(["large", "house"] * 20_000)
+    assert sorted(got[1, "flip"].split(" ")) == sorted(words) and got[1, "flip"] != " ".join(words)
+    assert {w for w in got[1, "noise"].split(" ")} == {"big", "house", "ouseh"}
+    assert {key: value for key, value in got.items() if key[0] != 1} == {(2, v): "" for v in ("synonym", "flip", "noise")}
