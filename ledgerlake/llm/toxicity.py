@@ -12,9 +12,11 @@ from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, functions as F
 
 from ledgerlake.llm import arrays
+from ledgerlake.llm.components import stored
 
 #: Letters that digits and signs may stand for.
 READINGS = {"0": "o", "1": "il", "2": "z", "3": "e", "4": "a", "5": "s", "6": "g", "7": "t", "8": "b", "9": "g",
@@ -22,8 +24,8 @@ READINGS = {"0": "o", "1": "il", "2": "z", "3": "e", "4": "a", "5": "s", "6": "g
 PUNCTUATION = " \t.,;:!?\"'()[]{}<>#%&*-_=~/\\"
 SPACED = re.compile(r"(?<!\S)\S(?:\s+\S){2,}(?!\S)")
 STRETCHED = re.compile(r"(.)\1\1")
-#: Labelled documents to learn from, terms that the score knows, words whose reading a Python worker remembers.
-SAMPLE, TERMS, REMEMBERED = 20_000, 50_000, 400_000
+#: Terms that the score knows, words whose reading a Python worker remembers.
+TERMS, REMEMBERED = 50_000, 400_000
 #: Characters of a spaced-out word, at most, and the share of words that aren't known.
 LONGEST, UNKNOWN = 30, 0.02
 
@@ -124,7 +126,7 @@ class Reader:
 
 
 def terms(words: set[str]) -> set[str]:
-    """What is weighed: words, and how they begin, for forms that the sample lacks."""
+    """What is weighed: words, and how they begin, for forms that the labelled texts lack."""
     return words | {word[:4] + "+" for word in words if len(word) > 4} | {word[:6] + "+" for word in words if len(word) > 6}
 
 
@@ -135,24 +137,43 @@ def features(words: set[str], weights: dict[str, float]) -> list[float]:
     return [hits[0] if hits else 0.0, sum(hits[:3]), float(np.log1p(len(hits))), len(hits) / (len(found) + 10)]
 
 
-def _logistic(x: np.ndarray, y: np.ndarray) -> np.ndarray:
-    """Weights and intercept of a ridge logistic regression, by Newton steps."""
-    x = np.column_stack((x, np.ones(len(x))))
-    w, ridge = np.zeros(x.shape[1]), np.diag([0.1] * (x.shape[1] - 1) + [1e-6])
+def _logistic(rows: DataFrame) -> np.ndarray:
+    """Weights and intercept of a ridge logistic regression on ``rows`` (a, b, c, d, toxic), by Newton steps.
+
+    Each step adds up gradient and curvature where the rows lie; only these sums travel."""
+    w, ridge = np.zeros(5), np.diag([0.1] * 4 + [1e-6])
+
+    def sums(batches):
+        total = np.zeros(31)
+        for batch in batches:
+            x = np.column_stack([batch.column(c).to_numpy() for c in ("a", "b", "c", "d")] + [np.ones(batch.num_rows)])
+            p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
+            total += np.concatenate(((x.T @ (x * (p * (1 - p))[:, None])).ravel(), x.T @ (batch.column("toxic").to_numpy() - p), [batch.num_rows]))
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(31)), pa.array(total)], ["k", "v"])
+
     for _ in range(30):
-        p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
-        w += np.linalg.solve(x.T @ (x * (p * (1 - p))[:, None]) + ridge + 1e-9 * np.eye(len(w)), x.T @ (y - p) - ridge @ w)
+        found = {row["k"]: row["v"] for row in rows.mapInArrow(sums, "k long, v double").groupBy("k").agg(F.sum("v").alias("v")).collect()}
+        total = np.array([found.get(k, 0.0) for k in range(31)])
+        if not total[30]:
+            return np.array([0, 0, 0, 0, -3.0])
+        step = np.linalg.solve(total[:25].reshape(5, 5) + ridge + 1e-9 * np.eye(5), total[25:30] - ridge @ w)
+        w = w + step
+        if np.abs(step).max() < 1e-9:
+            break
     return w
 
 
-def fit(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> tuple[np.ndarray, dict[str, float], dict[str, float], np.ndarray]:
-    """Language model, shares of the commonest words, term weights and regression, learnt from at most ``sample`` rows of ``labels`` (doc_id, toxic).
+def fit(docs: DataFrame, labels: DataFrame) -> tuple[np.ndarray, dict[str, float], dict[str, float], np.ndarray]:
+    """Language model, shares of the commonest words, term weights and regression, learnt from all rows of ``labels`` (doc_id, toxic).
 
-    Half of the sample gives the terms' weights, the other half the regression.  Rows without a label count for nothing."""
+    Half of them give the terms' weights, the other half the regression.  Rows without a label count for nothing."""
     model = language_model(docs)
-    chosen = labels.select(F.col("doc_id").alias("_id"), F.col("toxic").cast("int").alias("toxic")).dropna().dropDuplicates(["_id"])
-    chosen = F.broadcast(chosen.orderBy(F.xxhash64("_id"), "_id").limit(sample))
-    texts = docs.join(chosen, F.col("doc_id") == F.col("_id")).select("text", "toxic", (F.pmod(F.xxhash64(F.col("_id"), F.lit(1)), F.lit(2)) == 0).alias("first")).fillna("", ["text"])
+    chosen = labels.select(F.col("doc_id").cast(docs.schema["doc_id"].dataType).alias("_id"), F.col("toxic").cast("int").alias("toxic")).dropna().dropDuplicates(["_id"])
+    half = lambda c: F.pmod(F.xxhash64(F.col(c), F.lit(1)), F.lit(2)) == 0
+
+    def labelled(first: bool) -> DataFrame:
+        # Only the half that is asked for travels, and the labels are the hashed side, so that no text is sorted.
+        return docs.where(half("doc_id") == first).join(chosen.where(half("_id") == first).hint("shuffle_hash"), F.col("doc_id") == F.col("_id")).select("text", "toxic").fillna("", ["text"])
 
     def count(batches):
         reader, seen = Reader(model), {0: Counter(), 1: Counter()}
@@ -164,10 +185,10 @@ def fit(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> tuple[np.nd
                     seen = {0: Counter(), 1: Counter()}
         yield _counts(seen)
 
-    sizes = {bool(r["bad"]): r["n"] for r in texts.where("first").groupBy((F.col("toxic") > 0).alias("bad")).agg(F.count("*").alias("n")).collect()}
+    sizes = {bool(r["bad"]): r["n"] for r in labelled(True).groupBy((F.col("toxic") > 0).alias("bad")).agg(F.count("*").alias("n")).collect()}
     clean, bad = sizes.get(False, 0) + 2.0, sizes.get(True, 0) + 2.0
     weight = F.log((F.col("bad") + 0.5) / bad) - F.log((F.col("clean") + 0.5) / clean)
-    found = texts.where("first").mapInArrow(count, "term string, clean long, bad long").groupBy("term").agg(F.sum("clean").alias("clean"), F.sum("bad").alias("bad")).where("clean + bad > 2").checkpoint()
+    found = labelled(True).mapInArrow(count, "term string, clean long, bad long").groupBy("term").agg(F.sum("clean").alias("clean"), F.sum("bad").alias("bad")).where("clean + bad > 2").checkpoint()
     common = found.where("term not like '%+'").select("term", (F.col("clean") + F.col("bad")).alias("n")).orderBy(F.desc("n"), "term").limit(TERMS).collect()
     total = sum(row["n"] for row in common)
     shares = {row["term"]: row["n"] / total for row in common}
@@ -178,10 +199,10 @@ def fit(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> tuple[np.nd
         reader = Reader(model, shares)
         for batch in batches:
             rows = [features(reader.words(text), weights) for text in batch.column("text").to_pylist()]
-            yield pa.RecordBatch.from_arrays([pa.array([row[k] for row in rows], pa.float64()) for k in range(4)] + [batch.column("toxic").cast(pa.float64())], ["a", "b", "c", "d", "toxic"])
+            yield pa.RecordBatch.from_arrays([pa.array([row[k] for row in rows], pa.float64()) for k in range(4)] + [pc.greater(batch.column("toxic"), 0).cast(pa.float64())], ["a", "b", "c", "d", "toxic"])
 
-    rows = texts.where("not first").mapInArrow(measure, "a double, b double, c double, d double, toxic double").toPandas().to_numpy(float)
-    return model, shares, weights, _logistic(rows[:, :4], (rows[:, 4] > 0).astype(float)) if len(rows) else np.array([0, 0, 0, 0, -3.0])
+    rows = stored(labelled(False).mapInArrow(measure, "a double, b double, c double, d double, toxic double"), "toxicity")
+    return model, shares, weights, _logistic(rows)
 
 
 def _counts(seen: dict[int, Counter]) -> pa.RecordBatch:
@@ -189,7 +210,7 @@ def _counts(seen: dict[int, Counter]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(both, pa.string()), *(pa.array([seen[k][t] for t in both], pa.int64()) for k in (0, 1))], ["term", "clean", "bad"])
 
 
-def score_toxicity(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> DataFrame:
+def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """(doc, held_out, score, predicted): each row of ``docs`` (doc_id, text, any others) as a struct, with a score from 0 to 1.
 
     Of ``labels`` (doc_id, toxic) only rows where crc32 of the id as text isn't divisible by 5 are learnt from; the
@@ -197,7 +218,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) ->
     Without any label every score is that of a rare event."""
     held_out = lambda c: F.crc32(F.col(c).cast("string").cast("binary")) % 5 == 0
     texts = docs.select("doc_id", F.col("text").cast("string").alias("text"))
-    model, shares, weights, regression = fit(texts, labels.where(~held_out("doc_id")), sample)
+    model, shares, weights, regression = fit(texts, labels.where(~held_out("doc_id")))
 
     def score(batches):
         reader = Reader(model, shares)

@@ -197,6 +197,14 @@ def test_disguised_insults_are_read_and_scored(spark):
     assert {r.predicted for r in rows if r.doc_id >= 400} == {0}
 
 
+def test_every_label_is_learnt_from(spark):
+    # "zork" is a made-up insult; it stands only in the texts that come last by the hash of their id.
+    ids = spark.range(25_000).select(F.col("id").alias("doc_id"), (F.xxhash64("id") > 9_100_000_000_000_000_000).cast("int").alias("toxic")).checkpoint()
+    docs = ids.select("doc_id", F.when(F.col("toxic") > 0, "a zork here").otherwise("a plain text").alias("text"))
+    _, shares, weights, _ = toxicity.fit(docs, ids)
+    assert "zork" in shares and "zork" in weights
+
+
 def test_spaced_insults_are_scored(spark):
     # "zork" and "blarg" are made-up insults.
     plain = [made_up(k, 40) + (f" a {('zork', 'blarg')[k % 2]}" if k % 3 == 0 else " a") for k in range(400)]
