@@ -278,3 +278,21 @@ def test_text_jobs_survive_odd_rows(spark, odd):
     assert text.word_embeddings(spark, odd).count() > 0
     assert text.detect_language(spark, odd).count() == spark.read.parquet(f"{odd}/documents.parquet").count()
     assert text.augment_corpus(spark, odd).count() > 0
+
+
+def _sorts(df):
+    return df._jdf.queryExecution().executedPlan().toString().count("Sort [")
+
+
+def _documents(spark, folder, rows):
+    spark.createDataFrame(rows, "doc_id long, text string, lang string").write.parquet(f"{folder}/documents.parquet")
+    return str(folder)
+
+
+def test_tfidf_moves_terms_once_and_sorts_none(spark, tmp_path):
+    # made-up texts; two of them share an id
+    base = _documents(spark, tmp_path, [(1, "a b a", "en"), (1, "B c", "en"), (2, "a", None), (3, "--", None), (4, None, None)])
+    df = text.tfidf_vectors(spark, base)
+    assert _sorts(df) == 0
+    got = {(r.doc_id, r.term): (r["count"], round(r.tf, 6), round(r.idf, 6)) for r in df.collect()}
+    assert got == {(1, "a"): (2, 0.4, 0.0), (1, "b"): (2, 0.4, 0.693147), (1, "c"): (1, 0.2, 0.693147), (2, "a"): (1, 1.0, 0.0)}
