@@ -296,3 +296,11 @@ def test_tfidf_moves_terms_once_and_sorts_none(spark, tmp_path):
     assert _sorts(df) == 0
     got = {(r.doc_id, r.term): (r["count"], round(r.tf, 6), round(r.idf, 6)) for r in df.collect()}
     assert got == {(1, "a"): (2, 0.4, 0.0), (1, "b"): (2, 0.4, 0.693147), (1, "c"): (1, 0.2, 0.693147), (2, "a"): (1, 1.0, 0.0)}
+
+
+def test_language_scores_need_one_join_on_terms(spark, tmp_path):
+    # made-up texts
+    base = _documents(spark, tmp_path, [(2, "the cat the dog", "en"), (4, "der hund die katze", "de"), (5, "the dog", None), (7, "die katze", "en"), (9, "12", "en")])
+    df = text.detect_language(spark, base)
+    assert df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning(term") == 2
+    assert {r.doc_id: r.predicted_lang for r in df.collect()} == {2: "en", 4: "de", 5: "en", 7: "de", 9: None}
