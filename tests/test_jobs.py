@@ -304,3 +304,16 @@ def test_language_scores_need_one_join_on_terms(spark, tmp_path):
     df = text.detect_language(spark, base)
     assert df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning(term") == 2
     assert {r.doc_id: r.predicted_lang for r in df.collect()} == {2: "en", 4: "de", 5: "en", 7: "de", 9: None}
+
+
+def test_quality_model_is_learned_from_texts_read_once(spark, tmp_path, monkeypatch):
+    from pyspark.ml import Pipeline, PipelineModel
+    # made-up texts: junk has symbols
+    base = _documents(spark, tmp_path, [(k, "!! $$$ buy" if k % 2 else "a calm sentence", None) for k in range(40)])
+    spark.range(40).select(F.col("id").alias("doc_id"), (1 - F.col("id") % 2).cast("int").alias("quality")).write.parquet(f"{base}/labels.parquet")
+    plans, fit = [], Pipeline.fit
+    monkeypatch.setattr(Pipeline, "fit", lambda self, data: plans.append(data._jdf.queryExecution().executedPlan().toString()) or fit(self, data))
+    got = {r.doc_id: r.predicted for r in text.predict_doc_quality(spark, base, model_dir=f"{base}/run").collect()}
+    assert len(plans) == 1 and "regexp" not in plans[0]
+    assert got == {k: 1 - k % 2 for k in range(40)}
+    assert PipelineModel.load(f"{base}/run/model").stages[0].getNumFeatures() == 1 << 18
