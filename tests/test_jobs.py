@@ -306,6 +306,16 @@ def test_language_scores_need_one_join_on_terms(spark, tmp_path):
     assert {r.doc_id: r.predicted_lang for r in df.collect()} == {2: "en", 4: "de", 5: "en", 7: "de", 9: None}
 
 
+def test_document_vectors_are_averaged_without_moving_terms(spark, tmp_path):
+    # made-up texts; two of them share an id
+    base = _documents(spark, tmp_path, [(k, "sun moon star", None) for k in range(6)] + [(0, "sun rare", None), (8, "rare", None)])
+    df = text.word_embeddings(spark, base, dim=4)
+    assert "hashpartitioning(term" not in df._jdf.queryExecution().executedPlan().toString()
+    got = {r.doc_id: r for r in df.collect()}
+    assert {k: r.terms for k, r in got.items()} == {0: 4, 1: 3, 2: 3, 3: 3, 4: 3, 5: 3}
+    assert all(len(r.vector) == 4 for r in got.values()) and got[1].vector == got[2].vector != got[0].vector
+
+
 def test_quality_model_is_learned_from_texts_read_once(spark, tmp_path, monkeypatch):
     from pyspark.ml import Pipeline, PipelineModel
     # made-up texts: junk has symbols
