@@ -244,3 +244,19 @@ def test_lines_equal_brute_force(spark):
     first = joined(len(texts), lambda a, b: 10 * len(sets[a] & sets[b]) >= 8 * len(sets[a] | sets[b]))
     got = {r.doc.doc_id: r.n_removed for r in lines.deduplicate_lines(table(spark, texts)).collect()}
     assert got == {k: int(low != k) for k, low in enumerate(first)}
+
+
+def test_lines_that_share_a_phrase_keep_their_own_near_copies(spark):
+    """Made-up notices: all share half their text, and each has one copy with a changed letter."""
+    phrase, texts = made_up(7000, 40)[:110], []
+    for k in range(1500):
+        line = phrase + made_up(7001 + k, 40)[:100] + "p"
+        texts += [line, line[:150] + "#" + line[151:]]
+    got = {r.doc.doc_id: r.n_removed for r in lines.deduplicate_lines(table(spark, texts)).collect()}
+    assert got == {k: k % 2 for k in range(3000)}
+
+
+def test_lines_of_few_characters_lose_their_near_copies(spark):
+    texts = ["abcdefg", "bcdefg", "-----", "-" * 300, "01234567890", "1234567890", "xyz", "xy"]
+    got = {r.doc.doc_id: r.n_removed for r in lines.deduplicate_lines(table(spark, texts)).collect()}
+    assert got == {0: 0, 1: 1, 2: 0, 3: 1, 4: 0, 5: 1, 6: 0, 7: 0}
