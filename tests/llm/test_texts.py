@@ -6,6 +6,7 @@ import random
 import re
 import tempfile
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -260,3 +261,10 @@ def test_lines_of_few_characters_lose_their_near_copies(spark):
     texts = ["abcdefg", "bcdefg", "-----", "-" * 300, "01234567890", "1234567890", "xyz", "xy"]
     got = {r.doc.doc_id: r.n_removed for r in lines.deduplicate_lines(table(spark, texts)).collect()}
     assert got == {0: 0, 1: 1, 2: 0, 3: 1, 4: 0, 5: 1, 6: 0, 7: 0}
+
+
+def test_equal_lines_are_not_tied_to_each_other():
+    places = lines.bands(2)
+    batch = pa.RecordBatch.from_pydict({"text": [made_up(9000, 30)]})
+    sketches = list(lines._sketch(places)([batch, batch]))
+    assert [x for cells in lines._packed(sketches, *places.shape, 1) for x in cells.column("near").to_pylist()] == [b""]
