@@ -268,3 +268,20 @@ def test_equal_lines_are_not_tied_to_each_other():
     batch = pa.RecordBatch.from_pydict({"text": [made_up(9000, 30)]})
     sketches = list(lines._sketch(places)([batch, batch]))
     assert [x for cells in lines._packed(sketches, *places.shape, 1) for x in cells.column("near").to_pylist()] == [b""]
+
+
+def test_a_line_sends_few_keys():
+    # A key travels as 14 bytes.
+    assert len(lines.bands(1 << 30)) * 14 <= 256
+
+
+def test_small_groups_are_read_together_and_never_cut():
+    import numpy as np
+    import pyarrow as pa
+    from ledgerlake.llm.components import whole_parts
+    sizes = [1, 2, 30, 1, 1, 5, 3, 2]
+    keys = np.repeat(np.arange(len(sizes)), sizes)
+    batches = pa.table({"cluster": keys, "part": keys * 0}).to_batches(max_chunksize=4)
+    got = [(rows.column("cluster").to_pylist(), counts.tolist()) for rows, counts in whole_parts(batches, 6)]
+    assert sum((a for a, _ in got), []) == keys.tolist() and sum((b for _, b in got), []) == sizes
+    assert len(got) < len(sizes) and list(whole_parts([], 6)) == []
